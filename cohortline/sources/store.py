@@ -9,10 +9,13 @@ is whole, and a run that stops half-way leaves no trace readers can see.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortline.session import checkpoint_root
+
 LOG_SCHEMA = "version long, path string, tag string, committed_ms long"
 
 
@@ -53,18 +56,26 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.parquet(latest[1])
 
-    def commit(self, df: DataFrame, tag: str = "", partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the next version and record it; returns its path."""
+    def allocate(self) -> tuple[int, str]:
+        """A fresh folder for the next version; nothing reads it until :meth:`record`."""
         latest = self.latest()
         version = 1 if latest is None else latest[0] + 1
-        path = f"{self.root}/version={version:08d}-{int(time.time() * 1000)}"
+        return version, f"{self.root}/version={version:08d}-{uuid.uuid4().hex[:8]}"
+
+    def record(self, version: int, path: str, tag: str = "") -> None:
+        """Make a completely written version the current one."""
+        entry = self.spark.createDataFrame(
+            [(version, path, tag, int(time.time() * 1000))], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def commit(self, df: DataFrame, tag: str = "", partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as the next version and record it; returns its path."""
+        version, path = self.allocate()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        entry = self.spark.createDataFrame(
-            [(version, path, tag, int(time.time() * 1000))], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        self.record(version, path, tag)
         return path
 
 
@@ -80,4 +91,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Later stages then read finished data instead of recomputing a long plan,
     which also bounds the work lost when an executor disappears.
     """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
