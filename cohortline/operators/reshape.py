@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortline.functions.sqltext import ident, literal
+
 
 def q(name: str) -> Column:
     """A column by exact name, whatever characters it contains."""
@@ -47,10 +49,11 @@ def conform_to_layout(df: DataFrame, columns: Sequence[str], key_columns: Sequen
     out = []
     for c in columns:
         if c in present:
-            out.append(q(c) if c in key_columns else q(c).cast("double").alias(c))
+            out.append(ident(c) if c in key_columns else f"CAST({ident(c)} AS DOUBLE) AS {ident(c)}")
         else:
-            out.append(F.lit(None).cast("string" if c in key_columns else "double").alias(c))
-    return df.select(*out)
+            kind = "STRING" if c in key_columns else "DOUBLE"
+            out.append(f"CAST(NULL AS {kind}) AS {ident(c)}")
+    return df.selectExpr(*out)
 
 
 def unpivot(df: DataFrame, id_cols: Sequence[str], value_cols: Sequence[str],
@@ -59,16 +62,21 @@ def unpivot(df: DataFrame, id_cols: Sequence[str], value_cols: Sequence[str],
     """Wide to long: one row per (input row, value column), NULL values kept.
 
     With ``position_offset``, a ``position`` column gives each value column's
-    1-based place in the input, for tie-breaking by column order.
+    1-based place in the input, for tie-breaking by column order. The rows are
+    generated inside each input row, so no data moves.
     """
     cols = list(df.columns)
     entries = []
     for c in value_cols:
-        fields = [F.lit(c).alias(name_col), q(c).cast("double").alias(value_col)]
+        fields = f"{literal(name_col)}, {literal(c)}, {literal(value_col)}, CAST({ident(c)} AS DOUBLE)"
         if position_offset is not None:
-            fields.append(F.lit(cols.index(c) + 1).alias("position"))
-        entries.append(F.struct(*fields))
-    exploded = df.select(*[q(c) for c in id_cols], F.explode(F.array(*entries)).alias("_e"))
+            fields += f", 'position', {cols.index(c) + 1}"
+        entries.append(f"named_struct({fields})")
+    if not entries:
+        extra = ", CAST(NULL AS INT) AS position" if position_offset is not None else ""
+        return df.selectExpr(*[ident(c) for c in id_cols], f"CAST(NULL AS STRING) AS {name_col}",
+                             f"CAST(NULL AS DOUBLE) AS {value_col}{extra}").limit(0)
+    exploded = df.selectExpr(*[ident(c) for c in id_cols], f"explode(array({', '.join(entries)})) AS _e")
     return exploded.select(*[q(c) for c in id_cols], "_e.*")
 
 
@@ -86,18 +94,27 @@ def select_listed(df: DataFrame, id_cols: Sequence[str], codes: Sequence[str]) -
     return df.select(*[q(c) for c in [*id_cols, *codes]])
 
 
-def empty_columns(df: DataFrame, value_cols: Sequence[str]) -> DataFrame:
-    """``(column_name, position)`` of value columns with no non-NULL value.
+def column_fill_counts(df: DataFrame, value_cols: Sequence[str]) -> DataFrame:
+    """``(column_name, position, filled, rows)``: non-NULL values per column.
 
     One aggregate counts every column in a single pass; the one-row result is
     unpivoted inside Spark.
     """
     cols = list(df.columns)
-    counts = df.agg(*[F.count(q(c)).alias(f"n{i}") for i, c in enumerate(value_cols)])
-    entries = [F.struct(F.lit(c).alias("column_name"), F.lit(cols.index(c) + 1).alias("position"),
-                        F.col(f"n{i}").alias("filled")) for i, c in enumerate(value_cols)]
-    return (counts.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-            .where(F.col("filled") == 0).select("column_name", "position"))
+    counts = df.selectExpr("count(1) AS _rows", *[f"count({ident(c)}) AS _n{i}" for i, c in enumerate(value_cols)])
+    entries = ", ".join(
+        f"named_struct('column_name', {literal(c)}, 'position', {cols.index(c) + 1}, 'filled', _n{i})"
+        for i, c in enumerate(value_cols))
+    return (counts.selectExpr("_rows AS rows", f"explode(array({entries})) AS e")
+            .select("e.*", "rows"))
+
+
+def empty_columns(df: DataFrame, value_cols: Sequence[str]) -> DataFrame:
+    """``(column_name, position)`` of value columns with no non-NULL value."""
+    if not value_cols:
+        return df.sparkSession.createDataFrame([], "column_name string, position int")
+    return (column_fill_counts(df, value_cols).where(F.col("filled") == 0)
+            .select("column_name", "position"))
 
 
 def drop_empty_columns(df: DataFrame, value_cols: Sequence[str]) -> DataFrame:
@@ -117,6 +134,6 @@ def encode_columns(wide: DataFrame, codes: Sequence[tuple[str, str]], id_col: st
     column per (attribute, code) pair, renamed to the code. An attribute missing
     from the wide extract gives a NULL column."""
     present = set(wide.columns)
-    values = [(q(a) if a in present else F.lit(None)).cast(T.DoubleType()).alias(code) for a, code in codes]
-    return wide.select(*[q(c) for c in extra_cols], q(id_col).alias("user_id"),
-                       "created_at", "last_update", *values)
+    values = [f"CAST({ident(a) if a in present else 'NULL'} AS DOUBLE) AS {ident(code)}" for a, code in codes]
+    return wide.selectExpr(*[ident(c) for c in extra_cols], f"{ident(id_col)} AS user_id",
+                           "created_at", "last_update", *values)

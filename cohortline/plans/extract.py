@@ -194,13 +194,8 @@ def extract_fill_rates(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFA
     extract = stored_extract(spark, base_dir, cfg)
     layout = Tables(spark, base_dir).extract_layout
     columns = layout_columns(layout)
-    measures = columns[4:]
-    counts = extract.agg(F.count("*").alias("rows"),
-                         *[F.count(reshape.q(c)).alias(f"n{i}") for i, c in enumerate(measures)])
-    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("filled"))
-                        for i, c in enumerate(measures)])
-    per_column = counts.select("rows", F.explode(entries).alias("e")).select("rows", "e.*")
-    out = per_column.join(layout.where(F.col("position") >= 5).select("position", "column_name"), "column_name")
+    counts = reshape.column_fill_counts(extract, columns[4:]).drop("position")
+    out = counts.join(layout.where(F.col("position") >= 5).select("position", "column_name"), "column_name")
     share = F.when(F.col("rows") == 0, F.lit(None).cast("double")).otherwise(F.col("filled") / F.col("rows"))
     return out.select("position", "column_name", "filled", "rows", share.alias("share"))
 

@@ -9,10 +9,10 @@ NaN is a missing value, so it becomes NULL and every later step can treat
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortline import schemas
+from cohortline.functions.sqltext import ident
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -25,10 +25,9 @@ def nan_to_null(df: DataFrame) -> DataFrame:
                if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
     if not doubles:
         return df
-    return df.select(*[
-        F.nanvl(F.col(f"`{c}`"), F.lit(None).cast("double")).alias(c) if c in doubles else F.col(f"`{c}`")
-        for c in df.columns
-    ])
+    return df.selectExpr(*[
+        f"nanvl({ident(c)}, CAST(NULL AS DOUBLE)) AS {ident(c)}" if c in doubles else ident(c)
+        for c in df.columns])
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
