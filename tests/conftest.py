@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -7,20 +6,19 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
+    # Each test session writes its own tables in a fresh folder.
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     builder = (SparkSession.builder.master("local[*]").appName("cohortline-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.checkpoint.dir", root)
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    # Each test session writes its own tables in a fresh folder.
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session.conf.set("spark.checkpoint.dir", root)
-    session.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")
