@@ -211,3 +211,13 @@ def package_delivery(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAUL
     lines = spark.read.text(out["manifest"])
     parts = F.split("value", ";")
     return lines.select(parts[0].alias("name"), parts[1].cast("long").alias("record_count"))
+
+
+def encode_extract_columns(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """The day's coded extract rows: each extract row renamed to variable codes,
+    tagged with the delivery file of its shard."""
+    use_utc(spark)
+    t = Tables(spark, base_dir)
+    sharded = shard_extract(stored_extract(spark, base_dir, cfg), cfg)
+    coded = coded_rows(sharded, name_shards(sharded, cfg), dictionary_codes(t.variable_dictionary))
+    return coded.drop(*KEYS)
