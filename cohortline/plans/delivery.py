@@ -170,8 +170,8 @@ def encrypt_delivery(spark: SparkSession, data_dir: str, key_table: str, key_id:
     Each file is read whole (its size is bounded by the shard size) so line
     numbers are exact; lines are numbered from 0 (the header).
     """
-    texts = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-             .text(data_dir).where(F.col("_metadata.file_name").endswith(".csv"))
+    texts = (spark.read.option("recursiveFileLookup", True)
+             .text(data_dir, wholetext=True).where(F.col("_metadata.file_name").endswith(".csv"))
              .select(F.regexp_extract(F.col("_metadata.file_path"), r"file_name=([^/]+)/[^/]*$", 1)
                      .alias("file_name"), "value"))
     lines = texts.select(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortline.config import DEFAULT, RunConfig
 from cohortline.operators import identity as ops
 from cohortline.session import dataset_tag, use_utc, work_dir
+from cohortline.sources.store import cut_lineage
 from cohortline.sources.tables import Tables
 
 UPDATES_CTE = """
@@ -134,7 +135,10 @@ def day_candidates(t: Tables, cfg: RunConfig) -> DataFrame:
 
 
 def day_identities(t: Tables, cfg: RunConfig) -> DataFrame:
-    return ops.resolve_identities(day_candidates(t, cfg))
+    """The day's identities. The candidates feed three branches of the
+    resolution (key span, newest update, join-back), so they are materialised
+    once instead of scanning profiles and links three times."""
+    return ops.resolve_identities(cut_lineage(day_candidates(t, cfg)))
 
 
 def identities_by_cohort(scores: DataFrame, profiles: DataFrame, links: DataFrame,
@@ -144,6 +148,7 @@ def identities_by_cohort(scores: DataFrame, profiles: DataFrame, links: DataFram
     updates = ops.profile_updates(scores, profiles, cfg.application, cfg.include_pattern, group)
     candidates = ops.attach_external_keys(
         updates, ops.filter_valid_links(links, cfg.link_cutoff_day, cfg.min_key_chars_exclusive), group)
+    candidates = cut_lineage(candidates)
     identities = ops.resolve_identities(candidates, group)
     return {"updates": updates, "candidates": candidates, "identities": identities}
 
@@ -189,7 +194,7 @@ def forced_key_identities(spark: SparkSession, base_dir: str, cfg: RunConfig = D
     else:
         keys = spark.createDataFrame([(k,) for k in cfg.forced_keys], "external_key string")
     forced = ops.forced_candidates(keys, links, t.scores, t.profiles)
-    return ops.resolve_identities(ops.force_include_keys(day_candidates(t, cfg), forced))
+    return ops.resolve_identities(cut_lineage(ops.force_include_keys(day_candidates(t, cfg), forced)))
 
 
 def dropped_profile_reasons(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
