@@ -341,3 +341,13 @@ def interest_state_by_file(spark: SparkSession, base_dir: str, cfg: RunConfig =
     return (with_start.withColumn("state_rows", running).where(F.col("step") > 0)
             .select(F.col("step").cast("int"), "file_name", *[F.col(c).cast("long") for c in
                     ("users", "deleted", "added", "state_rows")]))
+
+
+def impute_missing_demographics(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Predicted subcategory and its probability for each user and demographic
+    category that the user's newest extract row leaves empty, from a naive Bayes
+    model trained on the known labels."""
+    from cohortline.operators.impute import impute_demographics
+
+    t = Tables(spark, base_dir)
+    return impute_demographics(t.coded_extract, t.variable_dictionary, t.user_demographics)
