@@ -43,6 +43,10 @@ class RunConfig:
     # Keys forced into the identities regardless of the day's filters; None
     # means every key of at most ``min_key_chars_exclusive`` characters.
     forced_keys: tuple[str, ...] | None = field(default=None)
+    # Folder written by ``store_scores`` (scores by cohort plus the update
+    # index). When set, daily jobs read one cohort partition for the day's
+    # updates, and the snapshot reads only the cohorts its updates landed in.
+    score_store: str | None = None
 
     @property
     def cohort(self) -> int:

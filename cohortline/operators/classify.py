@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.operators.reshape import unpivot
+from cohortline.operators.reshape import select_prefixed, unpivot
 from cohortline.schemas import CODED_KEY_COLUMNS
 
 
@@ -44,7 +44,8 @@ def demographic_labels(coded: DataFrame, dictionary: DataFrame, prefix: str = "D
     category with no value gives no row. The winner is the maximum of
     (value, -column position, subcategory), one aggregate per group.
     """
-    cols = [c for c in value_columns(coded) if c.startswith(prefix)]
+    selected = select_prefixed(coded, ["file_name", "user_id"], prefix)
+    cols = [c for c in selected.columns if c not in ("file_name", "user_id")]
     long = decode_long(coded.where(F.col("user_id").isNotNull()), dictionary, cols, with_position=True)
     best = F.max(F.struct(F.col("value"), (-F.col("position")).alias("p"), F.col("subcategory")))
     return (long.groupBy("file_name", "user_id", "category").agg(best.alias("b"))
@@ -58,6 +59,12 @@ def check_listed_columns(coded: DataFrame, codes: Sequence[str]) -> None:
         raise ValueError(f"keep-list codes missing from the extract: {missing}")
 
 
+def filter_threshold(long: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """Rows whose value is at least ``threshold``; NULL never qualifies (NaN is
+    read as NULL, so it never qualifies either)."""
+    return long.where(F.col("value") >= F.lit(threshold))
+
+
 def interest_labels(coded: DataFrame, dictionary: DataFrame, codes: Sequence[str],
                     threshold: float = 0.1) -> DataFrame:
     """Per file and user, every kept interest scoring at least ``threshold``.
@@ -67,5 +74,4 @@ def interest_labels(coded: DataFrame, dictionary: DataFrame, codes: Sequence[str
     """
     check_listed_columns(coded, codes)
     long = decode_long(coded.where(F.col("user_id").isNotNull()), dictionary, list(codes))
-    return long.where(F.col("value") >= F.lit(threshold)).select(
-        "file_name", "user_id", "category", "subcategory")
+    return filter_threshold(long, threshold).select("file_name", "user_id", "category", "subcategory")

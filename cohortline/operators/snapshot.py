@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions import attribute_name, format_epoch_ms, is_like, vote_name
+from cohortline.functions.columns import epoch_ms_day
 from cohortline.operators.common import rows_at_group_max
 
 
@@ -31,6 +32,40 @@ def snapshot_scores(identities: DataFrame, scores: DataFrame, exclude_pattern: s
                     "attribute", "value"))
 
 
+# Upper bound on distinct days handled as a partition list (about 270 years).
+MAX_DAYS = 100_000
+
+
+def _days(df: DataFrame, column: str) -> list[int]:
+    rows = df.select(column).distinct().limit(MAX_DAYS + 1).collect()
+    if len(rows) > MAX_DAYS:
+        raise ValueError(f"more than {MAX_DAYS} distinct {column} values")
+    return sorted(r[0] for r in rows if r[0] is not None)
+
+
+def cohorts_of_updates(identities: DataFrame, index: DataFrame) -> list[int]:
+    """Cohorts holding rows of the identities' chosen updates.
+
+    Only the index partitions of the updates' days are read. The results are
+    day numbers, a list bounded by the calendar, used as partition filters.
+    """
+    wanted = (identities.select("profile_id", "update_ms").distinct()
+              .withColumn("update_day", epoch_ms_day("update_ms")))
+    days = _days(wanted, "update_day")
+    if not days:
+        return []
+    listed = index.where(F.col("update_day").isin(days))
+    return _days(listed.join(wanted, ["update_day", "profile_id", "update_ms"]), "cohort")
+
+
+def snapshot_scores_indexed(identities: DataFrame, stored: DataFrame, index: DataFrame,
+                            exclude_pattern: str) -> DataFrame:
+    """:func:`snapshot_scores` over cohort-partitioned scores, reading only the
+    partitions of the cohorts the chosen updates landed in."""
+    needed = stored.where(F.col("cohort").isin(cohorts_of_updates(identities, index)))
+    return snapshot_scores(identities, needed, exclude_pattern)
+
+
 def scores_as_of(scores: DataFrame, as_of_ms: int, exclude_pattern: str) -> DataFrame:
     """Each profile's scores at its newest update at or before ``as_of_ms``,
     averaged per attribute."""

@@ -140,7 +140,17 @@ def delivery_store(spark: SparkSession, base_dir: str, cfg: RunConfig) -> Versio
     return VersionedTable(spark, work_dir(spark, "delivery", dataset_tag(base_dir), f"run={cfg.run_date}"))
 
 
-def package(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT) -> dict:
+def write_wide_shards_csv(sharded: DataFrame, windows: DataFrame, path: str) -> None:
+    """The wide extract as one comma-separated file per shard, named by the
+    shard's file name, rows in key order."""
+    names = bounded_broadcast(windows.select("shard", "shard_file"), 1_000_000)
+    parts = max(1, int(sharded.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = (sharded.join(names, "shard").drop("shard").repartition(parts, "shard_file")
+               .sortWithinPartitions("shard_file", *KEYS))
+    files.write_wide_csv(ordered, path, partition_by="shard_file")
+
+
+def package(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT, write_wide_shards: bool = True) -> dict:
     """Write the day's delivery into a fresh folder and make it current.
 
     Returns the folder, its data and manifest paths, the codes and the manifest rows.
@@ -154,6 +164,8 @@ def package(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT) -> dic
     store = delivery_store(spark, base_dir, cfg)
     version, folder = store.allocate()
     data_dir = f"{folder}/data"
+    if write_wide_shards:
+        write_wide_shards_csv(sharded, windows, f"{folder}/shards")
     write_delivery_files(coded_rows(sharded, windows, codes), data_dir)
     written = read_delivery_files(spark, data_dir, [c for _, c in codes])
     rows = ops.manifest(written, cfg.file_prefix, cfg.header_count)

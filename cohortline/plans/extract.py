@@ -118,6 +118,15 @@ def split_layout(columns: list[str]) -> tuple[list[str], list[str], list[str]]:
 
 
 def day_snapshot(t: Tables, cfg: RunConfig, identities: DataFrame) -> DataFrame:
+    """Scores at the identities' chosen updates, from any cohort.
+
+    With a score store, only the cohorts listed for those updates in its index
+    are read; otherwise the whole score table is joined.
+    """
+    if cfg.score_store:
+        stored = t.spark.read.parquet(f"{cfg.score_store}/scores")
+        index = t.spark.read.parquet(f"{cfg.score_store}/update_index")
+        return snapshot.snapshot_scores_indexed(identities, stored, index, cfg.exclude_pattern)
     return snapshot.snapshot_scores(identities, t.scores, cfg.exclude_pattern)
 
 

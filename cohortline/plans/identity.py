@@ -121,9 +121,16 @@ FROM all_candidates c JOIN span s ON c.external_key = s.external_key AND c.updat
 
 # --- building blocks over DataFrames ---------------------------------------
 
+def day_scores(t: Tables, cfg: RunConfig) -> DataFrame:
+    """The cohort's score rows: one partition of the score store when configured,
+    else the raw table with the cohort filter pushed to its scan."""
+    if cfg.score_store:
+        return ops.filter_cohort(t.spark.read.parquet(f"{cfg.score_store}/scores"), cfg.cohort)
+    return ops.filter_cohort(t.scores, cfg.cohort)
+
+
 def day_updates(t: Tables, cfg: RunConfig) -> DataFrame:
-    return ops.profile_updates(ops.filter_cohort(t.scores, cfg.cohort), t.profiles,
-                               cfg.application, cfg.include_pattern)
+    return ops.profile_updates(day_scores(t, cfg), t.profiles, cfg.application, cfg.include_pattern)
 
 
 def valid_links(t: Tables, cfg: RunConfig) -> DataFrame:

@@ -76,20 +76,41 @@ def score_quantiles(scores: DataFrame, accuracy: int = 10000) -> DataFrame:
             .select("attribute", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
 
 
+def update_index(scores: DataFrame) -> DataFrame:
+    """Distinct ``(profile_id, update_ms, cohort)`` with the update's UTC day.
+
+    An update's rows may land in several cohorts; this index says which, so a
+    snapshot of chosen updates reads only those cohorts' partitions.
+    """
+    return (scores.select("profile_id", "update_ms", "cohort").distinct()
+            .withColumn("update_day", epoch_ms_day("update_ms")))
+
+
 def store_scores(scores: DataFrame, path: str) -> None:
-    """Store scores partitioned by cohort; only the cohorts present are replaced."""
+    """Store scores partitioned by cohort, plus the update index.
+
+    Only the cohorts present in ``scores`` are replaced. The index is
+    partitioned by (update day, cohort) and replaced the same way, so it always
+    lists every cohort an update has rows in; an entry left from an earlier load
+    of a cohort only costs reading one extra partition.
+    """
     cols = [f.name for f in SCORES.fields]
-    overwrite_partitions(scores.select(*cols).repartition("cohort"), path, ["cohort"])
+    overwrite_partitions(scores.select(*cols).repartition("cohort"), f"{path}/scores", ["cohort"])
+    overwrite_partitions(update_index(scores), f"{path}/update_index", ["update_day", "cohort"])
 
 
 def read_stored_scores(spark: SparkSession, path: str, cohort: int | None = None) -> DataFrame:
     """Stored scores, optionally one cohort (pruned to its partition)."""
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(f"{path}/scores")
     if cohort is not None:
         df = df.where(F.col("cohort") == cohort)
     return df.select(*[f.name for f in SCORES.fields])
 
 
+def read_update_index(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(f"{path}/update_index")
+
+
 def scores_table_path(spark: SparkSession, base_dir: str) -> str:
     return work_dir(spark, "scores_by_cohort", dataset_tag(base_dir))
 

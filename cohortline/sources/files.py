@@ -36,14 +36,23 @@ def read_layout_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rows, schemas.LAYOUT)
 
 
+# Header names written by other tools and the schema names they stand for.
+HEADER_REPAIRS = {"AG_ID": "user_id", "Created.timestamp": "created_at", "Created timestamp": "created_at",
+                  "Last.Update": "last_update", "Last Update": "last_update"}
+
+
 def read_extracts(spark: SparkSession, path: str, schema: T.StructType,
-                  skip_leading_spaces: bool = False, glob: str | None = None) -> DataFrame:
+                  skip_leading_spaces: bool = False, glob: str | None = None,
+                  repair_headers: bool = False) -> DataFrame:
     """Scan ``;``-separated, fully quoted extract files with a header.
 
     Columns are matched by header name, so files with reordered headers still
     load correctly; a header that does not match the schema fails the read.
-    Each row keeps the name of its file in ``file_name``.
+    With ``repair_headers``, known foreign header names are renamed to the
+    schema's first. Each row keeps the name of its file in ``file_name``.
     """
+    if repair_headers:
+        return _read_repaired(spark, path, schema, skip_leading_spaces, glob)
     reader = (spark.read.schema(schema)
               .option("sep", ";").option("header", True).option("quote", '"').option("escape", '"')
               .option("enforceSchema", False)
@@ -86,3 +95,20 @@ def concat_extracts(frames: list[DataFrame]) -> DataFrame:
     for other in frames[1:]:
         out = out.unionByName(other)
     return out
+
+
+def _read_repaired(spark: SparkSession, path: str, schema: T.StructType, skip_leading_spaces: bool,
+                   glob: str | None) -> DataFrame:
+    reader = (spark.read.option("sep", ";").option("header", True).option("quote", '"').option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", skip_leading_spaces).option("ignoreTrailingWhiteSpace", False))
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    raw = reader.csv(path)
+    from cohortline.operators.reshape import rename_columns
+
+    fixed = rename_columns(raw, HEADER_REPAIRS)
+    missing = [f.name for f in schema.fields if f.name not in fixed.columns]
+    if missing:
+        raise ValueError(f"extract files lack columns {missing}")
+    return fixed.select(F.col("_metadata.file_name").alias("file_name"),
+                        *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])

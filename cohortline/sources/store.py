@@ -79,6 +79,14 @@ class VersionedTable:
         return path
 
 
+def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Append rows to a Parquet table."""
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; others stay untouched."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

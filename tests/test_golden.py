@@ -88,3 +88,13 @@ def test_encryption_round_trip(spark, base, tmp_path):
     assert {r.file_name for r in rows} == {"AUDX_20240102000000_20240102235959.enc"}
     again = delivery.encrypt_delivery(spark, out["data"], keys, "k").orderBy("line_no").collect()
     assert [r.payload for r in again] != [r.payload for r in sorted(enc.collect(), key=lambda r: r.line_no)]
+
+
+def test_wide_shard_files(spark, base):
+    out = delivery.package(spark, base, golden.CONFIG)
+    folder = out["folder"] + "/shards"
+    df = spark.read.option("header", True).csv(folder)
+    assert df.columns[:len(golden.LAYOUT)] == golden.LAYOUT
+    assert {r.shard_file for r in df.select("shard_file").distinct().collect()} == {
+        "audx-profile-20240102000000-20240102235959.csv"}
+    assert [r.profile_id for r in df.collect()] == ["p1", "p3", "p4", "p9"]

@@ -43,3 +43,21 @@ def test_windows_are_partitioned(spark):
     assert "Window" not in plan_text(df)
     text = plan_text(labels.demographic_labels(spark, data_dir("sf0.01")))
     assert "Window" not in text
+
+
+def test_indexed_snapshot_reads_only_needed_cohorts(spark, tmp_path):
+    import dataclasses
+
+    from cohortline.plans import monitoring
+    from tests.helpers import assert_same_rows
+
+    base = data_dir("sf0.01")
+    store = str(tmp_path / "store")
+    monitoring.store_scores(Tables(spark, base).scores, store)
+    cfg = dataclasses.replace(DEFAULT, score_store=store)
+    assert_same_rows(extract.score_snapshot(spark, base, cfg).collect(), extract.score_snapshot(spark, base).collect())
+    assert_same_rows(extract.daily_extract(spark, base, cfg).collect(), extract.daily_extract(spark, base).collect())
+    ids = identity.stored_identities(spark, base, cfg)
+    text = plan_text(extract.day_snapshot(Tables(spark, base), cfg, ids))
+    scan = [line for line in text.split("\n") if "FileScan" in line and "parent_name" in line][0]
+    assert "PartitionFilters: [cohort" in scan and " IN (" in scan
