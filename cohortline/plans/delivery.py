@@ -17,7 +17,8 @@ from cohortline.config import DEFAULT, RunConfig
 from cohortline.functions import manifest_file_name
 from cohortline.operators import delivery as ops
 from cohortline.operators.common import MAX_LAYOUT_ROWS, bounded_broadcast, bounded_rows
-from cohortline.operators.reshape import encode_columns, q
+from cohortline.functions.sqltext import ident
+from cohortline.operators.reshape import encode_columns
 from cohortline.plans.extract import SNAPSHOT_CTE, stored_extract
 from cohortline.session import dataset_tag, use_utc, work_dir
 from cohortline.sources import files
@@ -128,7 +129,7 @@ def read_delivery_files(spark: SparkSession, data_dir: str, codes: list[str]) ->
           .option("sep", ";").option("header", True).option("quote", '"').option("escape", '"')
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("mode", "FAILFAST").csv(data_dir))
-    return df.select("file_name", *[q(c) for c in df.columns if c != "file_name"])
+    return df.selectExpr("file_name", *[ident(c) for c in df.columns if c != "file_name"])
 
 
 def write_manifest(manifest_rows: DataFrame, path: str) -> None:

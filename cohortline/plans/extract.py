@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.config import DEFAULT, RunConfig
+from cohortline.functions.sqltext import ident
 from cohortline.operators import reshape, snapshot
 from cohortline.operators.common import MAX_LAYOUT_ROWS, bounded_rows
 from cohortline.plans.identity import IDENTITIES_CTE, stored_identities
@@ -157,7 +158,7 @@ def stored_extract(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT)
     columns = layout_columns(t.extract_layout)
     path = work_dir(spark, "extract", dataset_tag(base_dir), f"cohort={cfg.cohort}")
     build_extract(t, cfg, identities, columns).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*[reshape.q(c) for c in columns])
+    return spark.read.parquet(path).selectExpr(*[ident(c) for c in columns])
 
 
 # --- jobs ------------------------------------------------------------------------

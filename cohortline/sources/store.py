@@ -100,4 +100,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     which also bounds the work lost when an executor disappears.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Computed once into the cache, then written from it; the cached copy is
+    # released once the checkpoint files exist.
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
