@@ -39,13 +39,12 @@ def filter_application(df: DataFrame, application: str) -> DataFrame:
 
 
 def filter_valid_links(links: DataFrame, after_day: int, longer_than: int = 15) -> DataFrame:
-    """Distinct links whose key has more than ``longer_than`` characters and
-    whose link day is after ``after_day``; both bounds are strict and a NULL day
-    fails."""
+    """Links whose key has more than ``longer_than`` characters and whose link
+    day is after ``after_day``; both bounds are strict and a NULL day fails.
+    Repeated rows stay; callers de-duplicate after joining."""
     return (links
             .where((F.char_length("external_key") > longer_than) & (F.col("link_day") > after_day))
-            .select("external_key", "profile_id")
-            .distinct())
+            .select("external_key", "profile_id"))
 
 
 def latest_update(rows: DataFrame, group: Sequence[str] = ()) -> DataFrame:
@@ -55,14 +54,20 @@ def latest_update(rows: DataFrame, group: Sequence[str] = ()) -> DataFrame:
 
 def distinct_profiles(profiles: DataFrame, application: str | None = None) -> DataFrame:
     """``(profile_id, created_ms)`` of a tenant's profiles; repeated rows count once."""
+    return tenant_profiles(profiles, application).distinct()
+
+
+def tenant_profiles(profiles: DataFrame, application: str | None = None) -> DataFrame:
+    """``(profile_id, created_ms)`` rows of a tenant, repeats kept."""
     if application is not None:
         profiles = filter_application(profiles, application)
-    return profiles.select("profile_id", "created_ms").distinct()
+    return profiles.select("profile_id", "created_ms")
 
 
 def attach_profiles(updates: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Inner join that adds each profile's creation time."""
-    return updates.join(profiles, "profile_id")
+    """Inner join that adds each profile's creation time; repeated profile rows
+    count once. The join comes first, so only the day's profiles are de-duplicated."""
+    return updates.join(profiles, "profile_id").distinct()
 
 
 def profile_updates(scores: DataFrame, profiles: DataFrame, application: str,
@@ -70,15 +75,17 @@ def profile_updates(scores: DataFrame, profiles: DataFrame, application: str,
     """Profiles of ``application`` with a qualifying row, their newest qualifying
     update and creation time. ``scores`` is already restricted to the day(s)."""
     updates = latest_update(filter_namespace(scores, include_pattern), group)
-    return attach_profiles(updates, distinct_profiles(profiles, application)).select(
+    return attach_profiles(updates, tenant_profiles(profiles, application)).select(
         *group, "profile_id", "update_ms", "created_ms")
 
 
 def attach_external_keys(updates: DataFrame, valid_links: DataFrame,
                          group: Sequence[str] = ()) -> DataFrame:
-    """One candidate per (key, profile): each update joined to its valid links."""
+    """One candidate per (key, profile): each update joined to its valid links,
+    repeated links counted once."""
     return (updates.join(valid_links, "profile_id")
-            .select(*group, "external_key", "profile_id", "update_ms", "created_ms"))
+            .select(*group, "external_key", "profile_id", "update_ms", "created_ms")
+            .distinct())
 
 
 def key_span(candidates: DataFrame, group: Sequence[str] = ()) -> DataFrame:
@@ -110,9 +117,8 @@ def forced_candidates(keys: DataFrame, links: DataFrame, scores: DataFrame,
         .select("external_key", "profile_id").distinct()
     newest = (scores.join(linked.select("profile_id").distinct(), "profile_id", "left_semi")
               .groupBy("profile_id").agg(F.max("update_ms").alias("update_ms")))
-    return (linked.join(newest, "profile_id")
-            .join(distinct_profiles(profiles), "profile_id")
-            .select("external_key", "profile_id", "update_ms", "created_ms"))
+    return attach_profiles(linked.join(newest, "profile_id"), tenant_profiles(profiles)).select(
+        "external_key", "profile_id", "update_ms", "created_ms")
 
 
 def force_include_keys(candidates: DataFrame, forced: DataFrame) -> DataFrame:

@@ -210,11 +210,15 @@ def dropped_profile_reasons(spark: SparkSession, base_dir: str, cfg: RunConfig =
     t = Tables(spark, base_dir)
     universe = ops.filter_namespace(ops.filter_cohort(t.scores, cfg.cohort), cfg.include_pattern) \
         .select("profile_id").distinct()
-    profiles = t.profiles.select(
-        "profile_id", (F.col("application") == F.lit(cfg.application)).alias("_same")) \
-        .groupBy("profile_id").agg(F.max(F.coalesce("_same", F.lit(False))).alias("same_app"))
-    linked = t.key_links.select("profile_id").distinct().withColumn("has_link", F.lit(True))
-    valid = valid_links(t, cfg).select("profile_id").distinct().withColumn("has_valid", F.lit(True))
+    # Each lookup is first reduced to the day's profiles, so no whole table is shuffled.
+    mine = universe.select("profile_id")
+    profiles = (t.profiles.join(mine, "profile_id", "left_semi")
+                .select("profile_id", (F.col("application") == F.lit(cfg.application)).alias("_same"))
+                .groupBy("profile_id").agg(F.max(F.coalesce("_same", F.lit(False))).alias("same_app")))
+    linked = (t.key_links.join(mine, "profile_id", "left_semi").select("profile_id").distinct()
+              .withColumn("has_link", F.lit(True)))
+    valid = (valid_links(t, cfg).join(mine, "profile_id", "left_semi").select("profile_id").distinct()
+             .withColumn("has_valid", F.lit(True)))
     kept = day_identities(t, cfg).select("profile_id").distinct().withColumn("kept", F.lit(True))
     flags = (universe.join(profiles, "profile_id", "left").join(linked, "profile_id", "left")
              .join(valid, "profile_id", "left").join(kept, "profile_id", "left"))
