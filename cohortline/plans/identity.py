@@ -1,6 +1,6 @@
 """Daily identities: which profiles changed on a day and which customer keys they resolve to.
 
-The reference SQL constants state each result over the source tables with the
+The SQL constants state each expected result over the source tables with the
 default parameters (cohort 20240615, tenant ``shop``, links after 20231231,
 keys longer than 15 characters); the tests compare the jobs with them.
 """

@@ -37,7 +37,7 @@ def test_shards_equal_brute_force(spark, n, target, parts):
     assert got == brute_force_shards(keys, target)
 
 
-def test_shard_sizes_of_reference_examples():
+def test_shard_sizes_of_worked_examples():
     assert delivery_ops.shard_count_and_size(29999, 20000) == (1, 29999)
     assert delivery_ops.shard_count_and_size(30000, 20000) == (2, 15000)
     assert delivery_ops.shard_count_and_size(50000, 20000) == (3, 16666)
