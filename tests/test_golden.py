@@ -98,3 +98,17 @@ def test_wide_shard_files(spark, base):
     assert {r.shard_file for r in df.select("shard_file").distinct().collect()} == {
         "audx-profile-20240102000000-20240102235959.csv"}
     assert [r.profile_id for r in df.collect()] == ["p1", "p3", "p4", "p9"]
+
+
+def test_day_without_updates_keeps_states(spark, base):
+    import dataclasses
+    import datetime as dt
+
+    cfg = dataclasses.replace(golden.CONFIG, run_date=dt.date(2024, 1, 20))
+    assert extract.daily_extract(spark, base, cfg).count() == 0
+    out = daily.run_day(spark, base, cfg)
+    assert_same_rows(out["demographics"].select("user_id", "category", "subcategory").collect(),
+                     golden.DEMOGRAPHICS_BEFORE)
+    assert_same_rows(out["interests"].select("user_id", "category", "subcategory").collect(),
+                     golden.INTERESTS_BEFORE)
+    assert spark.read.text(out["delivery"]["manifest"]).count() == 0
