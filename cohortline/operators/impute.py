@@ -19,6 +19,7 @@ from cohortline.functions.sqltext import literal
 from cohortline.operators.classify import decode_long, value_columns
 from cohortline.operators.common import MAX_LAYOUT_ROWS, bounded_rows
 from cohortline.operators.state import latest_file_per_user
+from cohortline.sources.store import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -119,6 +120,7 @@ def impute_demographics(coded: DataFrame, dictionary: DataFrame, known: DataFram
     """``(user_id, category, subcategory, probability)`` for each user and
     demographic category their newest extract row leaves empty."""
     space = ModelSpace.build(dictionary, coded)
-    features = newest_features(coded, dictionary)
+    # Features feed the targets, the training and the scoring: computed once.
+    features = cut_lineage(newest_features(coded, dictionary))
     priors, theta = train(features, known, space, alpha)
     return predict(features, missing_categories(coded, features, space), priors, theta)
