@@ -63,9 +63,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Version of the layout of the jobs' own tables and stream checkpoints. A
+# stream checkpoint only fits the sink layout it was made with, so a layout
+# change moves everything to new folders instead of resuming old state.
+LAYOUT_VERSION = "layout-2"
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared checkpoint root for the jobs' own tables."""
-    return "/".join([checkpoint_root(spark), "cohortline", *parts])
+    return "/".join([checkpoint_root(spark), "cohortline", LAYOUT_VERSION, *parts])
 
 
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
