@@ -1,8 +1,8 @@
 """Scalar column functions: names, times, windows and shard arithmetic.
 
 All of them are built-in Spark expressions, so they stay inside whole-stage
-code generation. Times are formatted in the session time zone, which the jobs
-pin to UTC.
+code generation. Instants are formatted as UTC by arithmetic, whatever the
+session time zone.
 """
 
 from __future__ import annotations
@@ -22,14 +22,28 @@ def previous_day(run_date: Column | str) -> Column:
     return F.date_format(F.date_sub(F.to_date(_col(run_date)), 1), "yyyyMMdd").cast("int")
 
 
+_DAY_MS = 86_400_000
+
+
+def _utc_date(ms: Column) -> Column:
+    """The UTC calendar date of an epoch-millisecond instant, by arithmetic, so
+    the session time zone plays no part."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(ms / F.lit(_DAY_MS)).cast("int"))
+
+
 def format_epoch_ms(ms: Column | str) -> Column:
-    """Epoch milliseconds as ``yyyy-MM-dd HH:mm:ss``; milliseconds are cut off."""
-    return F.date_format(F.timestamp_millis(_col(ms)), TIME_FORMAT)
+    """Epoch milliseconds as UTC ``yyyy-MM-dd HH:mm:ss``; milliseconds are cut off."""
+    ms = _col(ms)
+    second = F.floor(F.pmod(ms, F.lit(_DAY_MS)) / F.lit(1000)).cast("int")
+    text = F.format_string("%s %02d:%02d:%02d", F.date_format(_utc_date(ms), "yyyy-MM-dd"),
+                           F.floor(second / 3600).cast("int"), F.floor(F.pmod(second, F.lit(3600)) / 60).cast("int"),
+                           F.pmod(second, F.lit(60)))
+    return F.when(ms.isNotNull(), text)
 
 
 def epoch_ms_day(ms: Column | str) -> Column:
-    """The calendar day of an epoch-millisecond instant as a ``yyyyMMdd`` integer."""
-    return F.date_format(F.timestamp_millis(_col(ms)), "yyyyMMdd").cast("int")
+    """The UTC calendar day of an epoch-millisecond instant as a ``yyyyMMdd`` integer."""
+    return F.date_format(_utc_date(_col(ms)), "yyyyMMdd").cast("int")
 
 
 def attribute_name(parent: Column | str, name: Column | str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.functions import delivery_name, header_file_name, parse_window, window_end, window_start
+from cohortline.operators.common import bounded_broadcast
 from cohortline.sources.store import cut_lineage
 
 _LOW_BITS = (1 << 33) - 1
@@ -111,13 +112,18 @@ def manifest_lines(manifest_rows: DataFrame) -> DataFrame:
             .select(F.concat_ws(";", "name", F.col("record_count").cast("string")).alias("value")))
 
 
+# A key table holds a handful of keys; more than this is not a key table.
+MAX_KEYS = 10_000
+
+
 def encrypt_lines(lines: DataFrame, keys: DataFrame, key_id: Column) -> DataFrame:
     """AES-256-CBC encryption of each line's UTF-8 text under the key ``key_id``
     of the one-row-per-key table ``keys(key_id, key)``; every payload gets a
     fresh random IV. The key is joined in from the table, so it never appears
     as a literal in the plan."""
     tagged = lines.withColumn("key_id", key_id)
-    return (tagged.join(F.broadcast(keys.select("key_id", "key")), "key_id")
+    keys = bounded_broadcast(keys.select("key_id", "key"), MAX_KEYS)
+    return (tagged.join(keys, "key_id")
             .withColumn("payload", F.aes_encrypt(F.encode(F.col("line"), "UTF-8"), F.col("key"),
                                                  F.lit("CBC"), F.lit("PKCS")))
             .drop("key", "key_id", "line"))

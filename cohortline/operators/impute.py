@@ -96,7 +96,12 @@ def train(features: DataFrame, known: DataFrame, space: ModelSpace, alpha: float
 
 
 def predict(features: DataFrame, targets: DataFrame, priors: DataFrame, theta: DataFrame) -> DataFrame:
-    """Most likely subcategory and its posterior probability per target (user, category)."""
+    """Most likely subcategory and its posterior probability per target (user, category).
+
+    ``theta`` and ``priors`` have one row per class (and variable) of the model
+    space, whose size is bounded by the size-checked dictionary, so both are
+    broadcast.
+    """
     contributions = (targets.join(features.select("user_id", "variable", "value"), "user_id")
                      .join(F.broadcast(theta), ["category", "variable"])
                      .groupBy("user_id", "category", "subcategory")

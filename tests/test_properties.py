@@ -174,3 +174,26 @@ def test_foreign_headers_are_repaired(spark, tmp_path):
     rows = sorted(df.collect())
     assert rows[0].user_id == "u1" and rows[0].D01 == 0.5 and rows[0].file_name == path.name
     assert rows[1].D01 is None
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Kolkata"])
+def test_times_are_utc_whatever_the_session_zone(spark, zone):
+    import datetime as dt
+
+    from cohortline.functions.columns import epoch_ms_day, format_epoch_ms
+
+    values = [0, 1, 999, 1600000000000, 1700000000999, 1704239999999, 1704240000000, -1, -86400001, None]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = spark.createDataFrame([(v,) for v in values], "ms long").select(
+            "ms", format_epoch_ms("ms").alias("text"), epoch_ms_day("ms").alias("day")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    for r in rows:
+        if r.ms is None:
+            assert r.text is None and r.day is None
+            continue
+        t = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=r.ms)
+        assert r.text == t.strftime("%Y-%m-%d %H:%M:%S")
+        assert r.day == int(t.strftime("%Y%m%d"))
