@@ -154,20 +154,24 @@ def write_wide_shards_csv(sharded: DataFrame, windows: DataFrame, path: str) ->
 def package(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT, write_wide_shards: bool = True) -> dict:
     """Write the day's delivery into a fresh folder and make it current.
 
-    Returns the folder, its data and manifest paths, the codes and the manifest rows.
+    Returns the folder, its data and manifest paths and the variable codes.
     """
     use_utc(spark)
     t = Tables(spark, base_dir)
     extract = stored_extract(spark, base_dir, cfg)
     sharded = shard_extract(extract, cfg)
-    windows = name_shards(sharded, cfg)
-    codes = dictionary_codes(t.variable_dictionary)
-    store = delivery_store(spark, base_dir, cfg)
-    version, folder = store.allocate()
-    data_dir = f"{folder}/data"
-    if write_wide_shards:
-        write_wide_shards_csv(sharded, windows, f"{folder}/shards")
-    write_delivery_files(coded_rows(sharded, windows, codes), data_dir)
+    # One row per shard, used by both file writers: computed once.
+    windows = name_shards(sharded, cfg).persist()
+    try:
+        codes = dictionary_codes(t.variable_dictionary)
+        store = delivery_store(spark, base_dir, cfg)
+        version, folder = store.allocate()
+        data_dir = f"{folder}/data"
+        if write_wide_shards:
+            write_wide_shards_csv(sharded, windows, f"{folder}/shards")
+        write_delivery_files(coded_rows(sharded, windows, codes), data_dir)
+    finally:
+        windows.unpersist()
     written = read_delivery_files(spark, data_dir, [c for _, c in codes])
     rows = ops.manifest(written, cfg.file_prefix, cfg.header_count)
     manifest_path = f"{folder}/{manifest_file_name(cfg.file_prefix, cfg.previous_day_text)}"
