@@ -308,6 +308,7 @@ def demographic_state_by_file(spark: SparkSession, base_dir: str, cfg: RunConfig
     zero = start.agg(F.lit(0).alias("step"), F.count("*").alias("inserted"))
     report = steps.join(per_step, "step", "left").na.fill(0, ["labels", "inserted", "changed", "unchanged"])
     with_start = report.unionByName(zero, allowMissingColumns=True)
+    # One row per file plus the start: the running total spans the file list only.
     running = F.sum("inserted").over(Window.orderBy("step").rowsBetween(Window.unboundedPreceding, 0))
     return (with_start.withColumn("state_rows", running).where(F.col("step") > 0)
             .select(F.col("step").cast("int"), "file_name", *[F.col(c).cast("long") for c in
@@ -336,6 +337,7 @@ def interest_state_by_file(spark: SparkSession, base_dir: str, cfg: RunConfig =
     zero = start.agg(F.lit(0).alias("step"), F.count("*").alias("added"), F.lit(0).cast("long").alias("deleted"))
     report = steps.join(per_step, "step", "left").na.fill(0, ["users", "deleted", "added"])
     with_start = report.unionByName(zero, allowMissingColumns=True)
+    # One row per file plus the start: the running total spans the file list only.
     running = F.sum(F.col("added") - F.col("deleted")).over(
         Window.orderBy("step").rowsBetween(Window.unboundedPreceding, 0))
     return (with_start.withColumn("state_rows", running).where(F.col("step") > 0)
