@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions import parse_window
+from cohortline.operators.common import rows_at_group_max
 
 
 def with_file_order(df: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def latest_file_per_user(rows: DataFrame) -> DataFrame:
 
 def latest_file_rows(labels: DataFrame) -> DataFrame:
     """Each user's label rows from their latest labelled file, repeats kept."""
-    return labels.join(latest_file_per_user(labels), ["user_id", "file_name"])
+    return rows_at_group_max(with_file_order(labels), ["user_id"], ["window_end", "file_name"]).drop("window_end")
 
 
 def merge_demographics(state: DataFrame, labels: DataFrame) -> DataFrame:
