@@ -68,12 +68,11 @@ def snapshot_scores_indexed(identities: DataFrame, stored: DataFrame, index: Dat
 
 def scores_as_of(scores: DataFrame, as_of_ms: int, exclude_pattern: str) -> DataFrame:
     """Each profile's scores at its newest update at or before ``as_of_ms``,
-    averaged per attribute."""
-    before = scores.where(F.col("update_ms") <= as_of_ms)
-    newest = before.groupBy("profile_id").agg(F.max("update_ms").alias("update_ms"))
-    rows = exclude_namespace(before, exclude_pattern).where(F.col("value").isNotNull())
-    return (rows.join(newest, ["profile_id", "update_ms"])
-            .groupBy("profile_id", "update_ms", attribute_name("parent_name", "name").alias("attribute"))
+    averaged per attribute. The newest update is chosen over all rows; the
+    exclusions apply to the rows of that update afterwards."""
+    newest = rows_at_group_max(scores.where(F.col("update_ms") <= as_of_ms), ["profile_id"], "update_ms")
+    rows = exclude_namespace(newest, exclude_pattern).where(F.col("value").isNotNull())
+    return (rows.groupBy("profile_id", "update_ms", attribute_name("parent_name", "name").alias("attribute"))
             .agg(F.avg("value").alias("value")))
 
 
