@@ -61,3 +61,11 @@ def test_indexed_snapshot_reads_only_needed_cohorts(spark, tmp_path):
     text = plan_text(extract.day_snapshot(Tables(spark, base), cfg, ids))
     scan = [line for line in text.split("\n") if "FileScan" in line and "parent_name" in line][0]
     assert "PartitionFilters: [cohort" in scan and " IN (" in scan
+
+
+def test_latest_rows_are_limited_before_the_shuffle(spark):
+    df = extract.votes_as_of_time(spark, data_dir("sf0.01"))
+    df.collect()
+    final = plan_text(df).split("Initial Plan")[0]
+    assert "WindowGroupLimit" in final and "Partial" in final
+    assert sum(1 for line in final.split("\n") if "FileScan" in line and "votes.parquet" in line) == 1
