@@ -61,3 +61,20 @@ def test_streamed_store_serves_daily_jobs(spark, tmp_path):
     ingest_scores(spark, str(src), store, str(tmp_path / "checkpoint"), max_files_per_trigger=2)
     cfg = dataclasses.replace(DEFAULT, score_store=store)
     assert_same_rows(extract.daily_extract(spark, base, cfg).collect(), extract.daily_extract(spark, base).collect())
+
+
+def test_replayed_batch_changes_nothing(spark, tmp_path):
+    from cohortline.streaming.runner import BatchState
+
+    schema = "user_id string, n long"
+    state = BatchState(spark, str(tmp_path / "state"), lambda: spark.createDataFrame([], schema))
+    batch = spark.createDataFrame([("u1", 1), ("u2", 2)], schema)
+
+    def add(current):
+        return current.unionByName(batch).groupBy("user_id").agg(F.sum("n").alias("n"))
+
+    state.apply(0, add)
+    state.apply(0, add)
+    assert sorted(tuple(r) for r in state.result().collect()) == [("u1", 1), ("u2", 2)]
+    state.apply(1, add)
+    assert sorted(tuple(r) for r in state.result().collect()) == [("u1", 2), ("u2", 4)]
