@@ -238,3 +238,19 @@ def brand_name_conflicts(spark: SparkSession, base_dir: str, cfg: RunConfig = DE
     return ids.unionByName(columns)
 
 
+
+
+def indexed_score_snapshot(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """:func:`score_snapshot` read through the cohort-partitioned score store.
+
+    The store (scores by cohort plus the update index) is written from the
+    score table first; the day's updates then come from one cohort partition
+    and the snapshot reads only the cohorts its updates landed in.
+    """
+    import dataclasses
+
+    from cohortline.plans.monitoring import scores_table_path, store_scores
+
+    path = scores_table_path(spark, base_dir)
+    store_scores(Tables(spark, base_dir).scores, path)
+    return score_snapshot(spark, base_dir, dataclasses.replace(cfg, score_store=path))
