@@ -251,7 +251,10 @@ def key_profile_ties(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAUL
     """Keys that resolve to several profiles on a day because their newest updates tie."""
     t = Tables(spark, base_dir)
     identities = identities_by_cohort(t.scores, t.profiles, t.key_links, cfg)["identities"]
-    grouped = identities.groupBy("cohort", "external_key").agg(
-        F.count("*").alias("profiles"), F.max("update_ms").alias("update_ms"),
-        F.array_sort(F.collect_list("profile_id")).alias("profile_ids"))
-    return grouped.where(F.col("profiles") >= 2)
+    keys = ["cohort", "external_key"]
+    tied = (identities.groupBy(*keys).agg(F.count("*").alias("profiles"), F.max("update_ms").alias("update_ms"))
+            .where(F.col("profiles") >= 2))
+    # Arrays are built only for the tied keys, which are the report itself.
+    arrays = (identities.join(tied.select(*keys), keys, "left_semi").groupBy(*keys)
+              .agg(F.array_sort(F.collect_list("profile_id")).alias("profile_ids")))
+    return tied.join(arrays, keys).select(*keys, "profiles", "update_ms", "profile_ids")
