@@ -61,8 +61,7 @@ class Sets:
     def ids(self) -> np.ndarray:
         """A number for each text that equal sets have in common."""
         sizes = np.diff(self.first).astype(np.uint64)
-        with np.errstate(over="ignore"):
-            return mix(per_text(mix(self.tokens), self.first).astype(np.uint64) + sizes).view(np.int64)
+        return mix(per_text(mix(self.tokens), self.first) + sizes).view(np.int64)
 
 
 def token_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> Sets:

@@ -74,6 +74,24 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """A hash of the bytes of each span; spans are in order and don't overlap."""
+    values, hashes = _byte_values(fold_case), np.empty(len(starts), np.uint64)
+    i = 0
+    while i < len(starts):
+        j = max(i + 1, int(np.searchsorted(ends, starts[i] + 1_000_000, "right")))
+        low, high = starts[i], ends[j - 1]
+        power, inverse = _powers(1 << max(20, int(high - low).bit_length()))
+        terms = values[data[low:high]]
+        terms *= power[:high - low]
+        total = np.zeros(high - low + 1, np.uint64)
+        np.cumsum(terms, out=total[1:])
+        a, b = starts[i:j] - low, ends[i:j] - low
+        hashes[i:j] = mix((total[b] - total[a]) * inverse[a] + (b - a).astype(np.uint64))
+        i = j
+    return hashes
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, blanks: np.ndarray = BLANKS,
                fold_case: bool = False) -> Words:
     """Find and hash the words of the texts ``data[offsets[i]:offsets[i + 1]]``."""
@@ -90,21 +108,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, blanks: np.ndarray = BLANK
         after[-1] = False
         after[:-1] = solid[1:]
     ends = np.flatnonzero(solid & (~after | edge[1:])) + 1
-    values, hashes = _byte_values(fold_case), np.empty(len(starts), np.uint64)
-    i = 0
-    while i < len(starts):
-        j = max(i + 1, int(np.searchsorted(ends, starts[i] + 1_000_000, "right")))
-        low, high = starts[i], ends[j - 1]
-        power, inverse = _powers(max(1_000_000, 1 << int(high - low).bit_length()) if high - low > 1_000_000
-                                 else 1_000_000)
-        terms = values[data[low:high]]
-        terms *= power[:high - low]
-        total = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(terms, out=total[1:])
-        a, b = starts[i:j] - low, ends[i:j] - low
-        hashes[i:j] = mix((total[b] - total[a]) * inverse[a] + (b - a).astype(np.uint64))
-        i = j
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
+    return Words(hash_spans(data, starts, ends, fold_case), starts, ends, np.searchsorted(starts, offsets))
 
 
 def steps(texts: pa.Array, limit: int = STEP_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -130,7 +134,8 @@ def steps(texts: pa.Array, limit: int = STEP_BYTES) -> Iterator[tuple[int, int,
 
 def per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum the values of each text; ``first`` as in :class:`Words`."""
-    total = np.concatenate([[0], np.cumsum(values)])
+    total = np.zeros(len(values) + 1, np.int64 if values.dtype.kind in "bi" else values.dtype)
+    np.cumsum(values, out=total[1:])
     return total[first[1:]] - total[first[:-1]]
 
 
@@ -173,6 +178,11 @@ class Counts:
                 if self.limit and len(values) > self.limit:
                     self.parts = [(values[counts > 1], counts[counts > 1])]
 
+    @property
+    def size(self) -> int:
+        """At least the number of distinct values."""
+        return sum(len(v) for v, _ in self.parts)
+
     def result(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct values in order, and their counts."""
         if not self.parts:
