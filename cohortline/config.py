@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass, field, replace
 
 
@@ -54,6 +55,11 @@ class RunConfig:
         day = self.run_date - dt.timedelta(days=1)
         return int(day.strftime("%Y%m%d"))
 
+    @property
+    def tag(self) -> str:
+        """A short folder name that differs for any other configuration."""
+        return f"cohort={self.cohort}-{hashlib.sha1(repr(self).encode()).hexdigest()[:12]}"
+
     @property
     def previous_day_text(self) -> str:
         return str(self.cohort)

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.operators.common import MAX_LAYOUT_ROWS, bounded_broadcast
 from cohortline.operators.reshape import select_prefixed, unpivot
 from cohortline.schemas import CODED_KEY_COLUMNS
 
@@ -23,9 +22,8 @@ def value_columns(coded: DataFrame) -> list[str]:
 
 
 def dictionary_lookup(dictionary: DataFrame) -> DataFrame:
-    """``(variable, category, subcategory)``, broadcast once its size is checked
-    against the layout bound (one code per extract column)."""
-    return bounded_broadcast(dictionary.select("variable", "category", "subcategory"), MAX_LAYOUT_ROWS)
+    """``(variable, category, subcategory)``. Spark broadcasts it when it measures small."""
+    return dictionary.select("variable", "category", "subcategory")
 
 
 def decode_long(coded: DataFrame, dictionary: DataFrame, value_cols: Sequence[str] | None = None,

@@ -1,4 +1,4 @@
-"""Helpers shared by the operators: greatest-per-group and bounded dimensions."""
+"""Helpers shared by the operators: greatest-per-group."""
 
 from __future__ import annotations
 
@@ -23,28 +23,3 @@ def rows_at_group_max(df: DataFrame, keys: Sequence[str], order_col: str | Seque
     for c in order:
         present = present.where(F.col(c).isNotNull())
     return present.withColumn("_rank", F.rank().over(ranked)).where(F.col("_rank") == 1).drop("_rank")
-
-
-def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a small dimension table, failing when it exceeds ``max_rows``.
-
-    Used only for lookup lists whose size is fixed by the output layout (codes,
-    layout columns), never for data that grows with the inputs.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows")
-    return rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave it to a shuffle join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-# Upper bound for lookup tables that describe columns (layout, dictionary,
-# keep-list): a wide extract has at most a few thousand columns.
-MAX_LAYOUT_ROWS = 20000
-# Upper bound on brands broadcast to every task.
-MAX_BROADCAST_BRANDS = 1_000_000

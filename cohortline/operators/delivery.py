@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.functions import delivery_name, header_file_name, parse_window, window_end, window_start
-from cohortline.operators.common import bounded_broadcast
 from cohortline.sources.store import cut_lineage
 
 _LOW_BITS = (1 << 33) - 1
@@ -39,14 +38,14 @@ def row_index(df: DataFrame, order_cols: Sequence[str], num_partitions: int | No
     counts = sorted((r["_part"], r["n"]) for r in
                     ordered.groupBy(F.shiftright("_row_id", 33).alias("_part"))
                     .agg(F.count("*").alias("n")).collect())
-    offsets, total = [], 0
-    for part, n in counts:
-        offsets.append((part, total))
-        total += n
-    if not offsets:
+    if not counts:
         return ordered.withColumn("_i", F.lit(None).cast("long")).drop("_row_id"), 0
-    offset_map = F.create_map(*[x for p, o in offsets for x in (F.lit(p), F.lit(o).cast("long"))])
-    index = offset_map[F.shiftright("_row_id", 33)] + F.col("_row_id").bitwiseAND(F.lit(_LOW_BITS))
+    sizes, offsets, total = dict(counts), [], 0
+    for part in range(counts[-1][0] + 1):  # an array, so that a row finds its partition's offset at once
+        offsets.append(total)
+        total += sizes.get(part, 0)
+    start = F.lit(offsets)[F.shiftright("_row_id", 33).cast("int")]
+    index = start.cast("long") + F.col("_row_id").bitwiseAND(F.lit(_LOW_BITS))
     return ordered.withColumn("_i", index).drop("_row_id"), total
 
 
@@ -112,18 +111,15 @@ def manifest_lines(manifest_rows: DataFrame) -> DataFrame:
             .select(F.concat_ws(";", "name", F.col("record_count").cast("string")).alias("value")))
 
 
-# A key table holds a handful of keys; more than this is not a key table.
-MAX_KEYS = 10_000
-
-
 def encrypt_lines(lines: DataFrame, keys: DataFrame, key_id: Column) -> DataFrame:
     """AES-256-CBC encryption of each line's UTF-8 text under the key ``key_id``
     of the one-row-per-key table ``keys(key_id, key)``; every payload gets a
     fresh random IV. The key is joined in from the table, so it never appears
-    as a literal in the plan."""
+    as a literal in the plan. A line whose key is missing makes the job fail."""
     tagged = lines.withColumn("key_id", key_id)
-    keys = bounded_broadcast(keys.select("key_id", "key"), MAX_KEYS)
-    return (tagged.join(keys, "key_id")
+    missing = F.raise_error(F.concat(F.lit("no encryption key "), F.col("key_id"))).cast("boolean")
+    return (tagged.join(keys.select("key_id", "key"), "key_id", "left")
+            .where(F.when(F.col("key").isNotNull(), F.lit(True)).otherwise(missing))
             .withColumn("payload", F.aes_encrypt(F.encode(F.col("line"), "UTF-8"), F.col("key"),
                                                  F.lit("CBC"), F.lit("PKCS")))
             .drop("key", "key_id", "line"))

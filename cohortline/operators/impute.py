@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.sqltext import literal
 from cohortline.operators.classify import decode_long, value_columns
-from cohortline.operators.common import MAX_LAYOUT_ROWS, bounded_rows
 from cohortline.operators.state import latest_file_per_user
 from cohortline.sources.store import cut_lineage
 
@@ -32,9 +31,9 @@ class ModelSpace:
 
     @staticmethod
     def build(dictionary: DataFrame, coded: DataFrame, prefix: str = "D") -> "ModelSpace":
-        rows = bounded_rows(dictionary.select("variable", "category", "subcategory"), MAX_LAYOUT_ROWS,
-                            "variable_dictionary")
         columns = set(value_columns(coded))
+        rows = dictionary.where(F.col("variable").isin(sorted(columns)) | F.col("variable").startswith(prefix)) \
+            .select("variable", "category", "subcategory").collect()
         classes = sorted({(r.category, r.subcategory) for r in rows if r.variable.startswith(prefix)})
         variables = sorted({(r.variable, r.category) for r in rows if r.variable in columns})
         return ModelSpace(sorted({c for c, _ in classes}), classes, variables)

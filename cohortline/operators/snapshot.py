@@ -32,15 +32,9 @@ def snapshot_scores(identities: DataFrame, scores: DataFrame, exclude_pattern: s
                     "attribute", "value"))
 
 
-# Upper bound on distinct days handled as a partition list (about 270 years).
-MAX_DAYS = 100_000
-
-
-def _days(df: DataFrame, column: str) -> list[int]:
-    rows = df.select(column).distinct().limit(MAX_DAYS + 1).collect()
-    if len(rows) > MAX_DAYS:
-        raise ValueError(f"more than {MAX_DAYS} distinct {column} values")
-    return sorted(r[0] for r in rows if r[0] is not None)
+def distinct_days(df: DataFrame, column: str) -> list[int]:
+    """The days in ``column``, to be used as a partition filter; the calendar bounds their number."""
+    return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
 
 
 def cohorts_of_updates(identities: DataFrame, index: DataFrame) -> list[int]:
@@ -51,11 +45,11 @@ def cohorts_of_updates(identities: DataFrame, index: DataFrame) -> list[int]:
     """
     wanted = (identities.select("profile_id", "update_ms").distinct()
               .withColumn("update_day", epoch_ms_day("update_ms")))
-    days = _days(wanted, "update_day")
+    days = distinct_days(wanted, "update_day")
     if not days:
         return []
     listed = index.where(F.col("update_day").isin(days))
-    return _days(listed.join(wanted, ["update_day", "profile_id", "update_ms"]), "cohort")
+    return distinct_days(listed.join(wanted, ["update_day", "profile_id", "update_ms"]), "cohort")
 
 
 def snapshot_scores_indexed(identities: DataFrame, stored: DataFrame, index: DataFrame,
@@ -81,13 +75,17 @@ def votes_as_of(identities: DataFrame, votes: DataFrame) -> DataFrame:
     the latest vote time at or before the profile's update.
 
     No look-back limit; ties, repeats and NULL votes stay; a vote exactly at
-    the update counts.
+    the update counts. The rank is taken per pair of profile and brand: each
+    task first cuts its rows down to the latest per pair, then these are dealt
+    out by pair, so a profile with very many votes spreads over tasks.
     """
     as_of = identities.select("profile_id", F.col("update_ms").alias("as_of_ms")).distinct()
     eligible = (votes.join(as_of, "profile_id")
                 .where(F.col("update_ms") <= F.col("as_of_ms"))
                 .select("profile_id", "brand_id", "update_ms", "vote"))
-    return (rows_at_group_max(eligible, ["profile_id", "brand_id"], "update_ms")
+    # As one column, the pair isn't taken to be dealt out already by the join on the profile alone.
+    paired = eligible.withColumn("_pair", F.struct("profile_id", "brand_id"))
+    return (rows_at_group_max(paired, ["_pair"], "update_ms")
             .select("profile_id", "brand_id", F.col("update_ms").alias("vote_ms"), "vote"))
 
 
@@ -101,16 +99,15 @@ def votes_as_of_instant(votes: DataFrame, as_of_ms: int) -> DataFrame:
 def distinct_brands(brands: DataFrame, application: str) -> DataFrame:
     """Distinct brands of a tenant with their vote column.
 
-    A brand id with two names in the tenant makes the job fail: the name column
-    raises inside Spark, so nothing is collected to check it.
+    A brand id with two names in the tenant makes the job fail, whichever
+    columns are read: a filter raises inside Spark, so nothing is collected.
     """
     named = (brands.where(F.col("application") == F.lit(application))
              .select("brand_id", "name").distinct()
              .groupBy("brand_id")
              .agg(F.count("*").alias("names"), F.min("name").alias("name")))
-    name = F.when(F.col("names") == 1, F.col("name")).otherwise(
-        F.raise_error(F.concat(F.lit("brand id has two names: "), F.col("brand_id").cast("string"))))
-    return named.select("brand_id", name.alias("name")).select(
+    conflict = F.raise_error(F.concat(F.lit("brand id has two names: "), F.col("brand_id").cast("string")))
+    return named.where(F.when(F.col("names") == 1, F.lit(True)).otherwise(conflict.cast("boolean"))).select(
         "brand_id", "name", vote_name("name").alias("vote_column"))
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from cohortline.config import DEFAULT, RunConfig
 from cohortline.functions import manifest_file_name
 from cohortline.operators import delivery as ops
-from cohortline.operators.common import MAX_LAYOUT_ROWS, bounded_broadcast, bounded_rows
 from cohortline.functions.sqltext import ident
 from cohortline.operators.reshape import encode_columns
 from cohortline.plans.extract import SNAPSHOT_CTE, stored_extract
@@ -88,9 +87,8 @@ FROM files HAVING count(*) > 0"""
 # --- building blocks -------------------------------------------------------------
 
 def dictionary_codes(dictionary: DataFrame) -> list[tuple[str, str]]:
-    """``(attribute, variable)`` pairs in dictionary position order (a bounded lookup)."""
-    rows = bounded_rows(dictionary.select("position", "attribute", "variable"), MAX_LAYOUT_ROWS,
-                        "variable_dictionary")
+    """``(attribute, variable)`` pairs in dictionary position order."""
+    rows = dictionary.select("position", "attribute", "variable").collect()
     return [(r["attribute"], r["variable"]) for r in sorted(rows, key=lambda r: r["position"])]
 
 
@@ -105,7 +103,7 @@ def name_shards(sharded: DataFrame, cfg: RunConfig) -> DataFrame:
 
 def coded_rows(sharded: DataFrame, windows: DataFrame, codes: list[tuple[str, str]]) -> DataFrame:
     """Coded extract rows tagged with their delivery file, keys kept for ordering."""
-    names = bounded_broadcast(windows.select("shard", F.col("extract_file").alias("file_name")), 1_000_000)
+    names = windows.select("shard", F.col("extract_file").alias("file_name"))
     with_names = sharded.join(names, "shard")
     return encode_columns(with_names, codes, id_col="profile_id", extra_cols=["file_name", *KEYS])
 
@@ -144,7 +142,7 @@ def delivery_store(spark: SparkSession, base_dir: str, cfg: RunConfig) -> Versio
 def write_wide_shards_csv(sharded: DataFrame, windows: DataFrame, path: str) -> None:
     """The wide extract as one comma-separated file per shard, named by the
     shard's file name, rows in key order."""
-    names = bounded_broadcast(windows.select("shard", "shard_file"), 1_000_000)
+    names = windows.select("shard", "shard_file")
     parts = max(1, int(sharded.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ordered = (sharded.join(names, "shard").drop("shard").repartition(parts, "shard_file")
                .sortWithinPartitions("shard_file", *KEYS))

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from cohortline.config import DEFAULT, RunConfig
 from cohortline.functions.sqltext import ident
 from cohortline.operators import reshape, snapshot
-from cohortline.operators.common import MAX_LAYOUT_ROWS, bounded_rows
 from cohortline.plans.identity import IDENTITIES_CTE, stored_identities
-from cohortline.session import dataset_tag, use_utc, work_dir
+from cohortline.session import use_utc
+from cohortline.sources.store import config_table
 from cohortline.sources.tables import Tables
 
 SNAPSHOT_CTE = IDENTITIES_CTE + """,
@@ -105,8 +105,8 @@ FROM b GROUP BY application, 'votes:' || lower(name) HAVING count(DISTINCT brand
 # --- building blocks -----------------------------------------------------------
 
 def layout_columns(layout: DataFrame) -> list[str]:
-    """The layout's column names in position order (a bounded lookup)."""
-    rows = bounded_rows(layout.select("position", "column_name"), MAX_LAYOUT_ROWS, "extract_layout")
+    """The layout's column names in position order."""
+    rows = layout.select("position", "column_name").collect()
     return [r["column_name"] for r in sorted(rows, key=lambda r: r["position"])]
 
 
@@ -156,8 +156,7 @@ def stored_extract(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT)
     t = Tables(spark, base_dir)
     identities = stored_identities(spark, base_dir, cfg)
     columns = layout_columns(t.extract_layout)
-    path = work_dir(spark, "extract", dataset_tag(base_dir), f"cohort={cfg.cohort}")
-    build_extract(t, cfg, identities, columns).write.mode("overwrite").parquet(path)
+    path = config_table(spark, "extract", base_dir, cfg).commit(build_extract(t, cfg, identities, columns))
     return spark.read.parquet(path).selectExpr(*[ident(c) for c in columns])
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from cohortline.config import DEFAULT, RunConfig
 from cohortline.operators import identity as ops
-from cohortline.session import dataset_tag, use_utc, work_dir
-from cohortline.sources.store import cut_lineage
+from cohortline.session import use_utc
+from cohortline.sources.store import config_table, cut_lineage
 from cohortline.sources.tables import Tables
 
 UPDATES_CTE = """
@@ -167,8 +167,7 @@ def stored_identities(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAU
     lineage ends there.
     """
     use_utc(spark)
-    path = work_dir(spark, "identities", dataset_tag(base_dir), f"cohort={cfg.cohort}")
-    day_identities(Tables(spark, base_dir), cfg).write.mode("overwrite").parquet(path)
+    path = config_table(spark, "identities", base_dir, cfg).commit(day_identities(Tables(spark, base_dir), cfg))
     return spark.read.parquet(path)
 
 

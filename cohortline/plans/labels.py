@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cohortline.config import DEFAULT, RunConfig
 from cohortline.operators import classify, reshape, state
-from cohortline.operators.common import MAX_LAYOUT_ROWS, bounded_rows
 from cohortline.session import dataset_tag, work_dir
 from cohortline.sources.store import VersionedTable
 from cohortline.sources.tables import Tables
@@ -165,8 +164,8 @@ WHERE f.n = 0"""
 # --- building blocks -----------------------------------------------------------
 
 def keep_codes(keep_list: DataFrame) -> list[str]:
-    """Interest codes to label (a bounded lookup, one code per extract column)."""
-    return [r["code"] for r in bounded_rows(keep_list.select("code"), MAX_LAYOUT_ROWS, "interest_keep_list")]
+    """Interest codes to label (each is a column of the extract)."""
+    return [r["code"] for r in keep_list.select("code").collect()]
 
 
 def coded_demographic_labels(coded: DataFrame, dictionary: DataFrame) -> DataFrame:

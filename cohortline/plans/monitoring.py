@@ -95,7 +95,8 @@ def store_scores(scores: DataFrame, path: str) -> None:
     of a cohort only costs reading one extra partition.
     """
     cols = [f.name for f in SCORES.fields]
-    overwrite_partitions(scores.select(*cols).repartition("cohort"), f"{path}/scores", ["cohort"])
+    # Rows of a day are written together, but a large day is split over tasks.
+    overwrite_partitions(scores.select(*cols).hint("rebalance", "cohort"), f"{path}/scores", ["cohort"])
     overwrite_partitions(update_index(scores), f"{path}/update_index", ["update_day", "cohort"])
 
 

@@ -8,6 +8,10 @@ compared, not bytes: Spark prints ``1.0E-5`` where other writers print
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,33 +40,44 @@ def read_layout_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rows, schemas.LAYOUT)
 
 
-# Header names written by other tools and the schema names they stand for.
-HEADER_REPAIRS = {"AG_ID": "user_id", "Created.timestamp": "created_at", "Created timestamp": "created_at",
-                  "Last.Update": "last_update", "Last Update": "last_update"}
+def file_headers(spark: SparkSession, path: str, glob: str | None = None) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by the column names in their first line."""
+    reader = spark.read.option("pathGlobFilter", glob) if glob else spark.read
+    lines = reader.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("at"),
+                                     "value", F.monotonically_increasing_id().alias("row"))
+    first = lines.groupBy("path").agg(F.min_by("value", F.struct("at", "row")).alias("header")).collect()
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in sorted(first, key=lambda r: r["path"]):
+        found.setdefault(tuple(next(csv.reader([row["header"]], delimiter=";"))), []).append(row["path"])
+    return found
 
 
 def read_extracts(spark: SparkSession, path: str, schema: T.StructType,
                   skip_leading_spaces: bool = False, glob: str | None = None,
-                  repair_headers: bool = False) -> DataFrame:
+                  header_names: dict[str, str] | None = None) -> DataFrame:
     """Scan ``;``-separated, fully quoted extract files with a header.
 
-    Columns are matched by header name, so files with reordered headers still
-    load correctly; a header that does not match the schema fails the read.
-    With ``repair_headers``, known foreign header names are renamed to the
-    schema's first. Each row keeps the name of its file in ``file_name``.
+    Each file's columns are found by its own header, so files may list them in
+    any order and have further ones; a file that lacks one of the schema's
+    fails the read. ``header_names`` gives the schema's name for headers that
+    other tools write differently. Fields may hold line breaks. Each row keeps
+    the name of its file in ``file_name``.
     """
-    if repair_headers:
-        return _read_repaired(spark, path, schema, skip_leading_spaces, glob)
-    reader = (spark.read.schema(schema)
-              .option("sep", ";").option("header", True).option("quote", '"').option("escape", '"')
-              .option("enforceSchema", False)
-              .option("ignoreLeadingWhiteSpace", skip_leading_spaces)
-              .option("ignoreTrailingWhiteSpace", False)
-              .option("mode", "FAILFAST"))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    df = reader.csv(path)
-    return df.select(F.col("_metadata.file_name").alias("file_name"), *[F.col(f"`{c}`") for c in df.columns])
+    wanted = {f.name: f for f in schema.fields}
+    parts = []
+    for header, paths in file_headers(spark, path, glob).items():
+        names = [(header_names or {}).get(h, h) for h in header]
+        if missing := [n for n in wanted if n not in names]:
+            raise ValueError(f"extract files lack columns {missing}: {paths[0]}")
+        own = T.StructType([wanted.get(n) or T.StructField(f"_{i}", T.StringType()) for i, n in enumerate(names)])
+        df = (spark.read.schema(own).option("sep", ";").option("header", True).option("quote", '"').option("escape", '"')
+              .option("enforceSchema", True).option("multiLine", True).option("mode", "FAILFAST")
+              .option("ignoreLeadingWhiteSpace", skip_leading_spaces).option("ignoreTrailingWhiteSpace", False)
+              .csv([unquote(p) for p in paths]))
+        parts.append(df.select(F.col("_metadata.file_name").alias("file_name"), *[F.col(f"`{n}`") for n in wanted]))
+    if not parts:
+        return spark.createDataFrame([], T.StructType([T.StructField("file_name", T.StringType()), *schema.fields]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_quoted_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -95,20 +110,3 @@ def concat_extracts(frames: list[DataFrame]) -> DataFrame:
     for other in frames[1:]:
         out = out.unionByName(other)
     return out
-
-
-def _read_repaired(spark: SparkSession, path: str, schema: T.StructType, skip_leading_spaces: bool,
-                   glob: str | None) -> DataFrame:
-    reader = (spark.read.option("sep", ";").option("header", True).option("quote", '"').option("escape", '"')
-              .option("ignoreLeadingWhiteSpace", skip_leading_spaces).option("ignoreTrailingWhiteSpace", False))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    raw = reader.csv(path)
-    from cohortline.operators.reshape import rename_columns
-
-    fixed = rename_columns(raw, HEADER_REPAIRS)
-    missing = [f.name for f in schema.fields if f.name not in fixed.columns]
-    if missing:
-        raise ValueError(f"extract files lack columns {missing}")
-    return fixed.select(F.col("_metadata.file_name").alias("file_name"),
-                        *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])

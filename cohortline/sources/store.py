@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.session import checkpoint_root
+from cohortline.config import RunConfig
+from cohortline.session import checkpoint_root, dataset_tag, work_dir
 
 LOG_SCHEMA = "version long, path string, tag string, committed_ms long"
 
@@ -79,6 +80,15 @@ class VersionedTable:
         return path
 
 
+def config_table(spark: SparkSession, name: str, base_dir: str, cfg: RunConfig) -> VersionedTable:
+    """The versions of a job's table for one set of source tables and one configuration.
+
+    A later run, with the same or another configuration, leaves what earlier
+    runs have returned as it was.
+    """
+    return VersionedTable(spark, work_dir(spark, name, dataset_tag(base_dir), cfg.tag))
+
+
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows to a Parquet table."""
     writer = df.write.mode("append")

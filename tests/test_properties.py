@@ -166,10 +166,11 @@ def test_approx_audience_within_bounds(spark):
 def test_foreign_headers_are_repaired(spark, tmp_path):
     # A made-up extract file with headers as another tool writes them.
     path = tmp_path / "AUDX_20240101000000_20240101235959.csv"
-    path.write_text('"AG_ID";"Created.timestamp";"Last.Update";"D01"\n'
+    path.write_text('"Member";"Created.timestamp";"Last.Update";"D01"\n'
                     '"u1";"2024-01-01 00:00:00";"2024-01-01 10:00:00";"0.5"\n'
                     '"u2";"";"2024-01-01 11:00:00";""\n')
-    df = files.read_extracts(spark, str(tmp_path), files.coded_schema(["D01"]), repair_headers=True)
+    df = files.read_extracts(spark, str(tmp_path), files.coded_schema(["D01"]), header_names={
+        "Member": "user_id", "Created.timestamp": "created_at", "Last.Update": "last_update"})
     assert df.columns == ["file_name", "user_id", "created_at", "last_update", "D01"]
     rows = sorted(df.collect())
     assert rows[0].user_id == "u1" and rows[0].D01 == 0.5 and rows[0].file_name == path.name

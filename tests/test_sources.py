@@ -16,6 +16,18 @@ def test_layout_from_header_only_csv(spark, tmp_path):
         (5, "tags:pets:cats"), (6, "votes:acme")]
 
 
+def test_each_extract_file_is_read_by_its_own_header(spark, tmp_path):
+    # Made-up extract files: columns in another order, a further column, a field with a line break.
+    (tmp_path / "AUDX_1.csv").write_text('"user_id";"created_at";"last_update";"D01";"D02"\n"u;1";"a\nb";"c";"0.1";"0.9"\n')
+    (tmp_path / "AUDX_2.csv").write_text('"D02";"x";"user_id";"D01";"last_update";"created_at"\n"0.9";"?";"u2";"0.1";"c";""\n')
+    (tmp_path / "other.csv").write_text('"z"\n"1"\n')
+    schema = files.coded_schema(["D01", "D02"])
+    rows = sorted(files.read_extracts(spark, str(tmp_path), schema, glob="AUDX_*.csv").collect())
+    assert [tuple(r) for r in rows] == [("AUDX_1.csv", "u;1", "a\nb", "c", 0.1, 0.9), ("AUDX_2.csv", "u2", None, "c", 0.1, 0.9)]
+    with pytest.raises(ValueError, match="lack columns"):
+        files.read_extracts(spark, str(tmp_path), schema)
+
+
 def test_append_rows_keeps_earlier_rows(spark, tmp_path):
     path = str(tmp_path / "t")
     a = spark.createDataFrame([("u1", "Pets", "Cats")], "user_id string, category string, subcategory string")
