@@ -42,8 +42,8 @@ def main(argv: list[str] | None = None) -> None:
         from cohortline.plans.daily import run_day
 
         out = run_day(spark, args.tables, cfg)
-        print(f"delivery: {out['delivery']['folder']}")
-        print(f"demographic labels: {out['demographics'].count()}, interest labels: {out['interests'].count()}")
+        print(f"delivery: {out.delivery['folder']}")
+        print(f"demographic labels: {out.demographics.count()}, interest labels: {out.interests.count()}")
     elif args.command == "store-scores":
         from cohortline.plans.monitoring import store_scores
         from cohortline.sources.tables import Tables

@@ -161,6 +161,20 @@ FROM filled f JOIN information_schema.columns c
 WHERE f.n = 0"""
 
 
+INTEREST_INDEX_BY_DEMOGRAPHIC_SQL = """
+WITH audience AS (SELECT user_id FROM user_demographics INTERSECT SELECT user_id FROM user_interests),
+d AS (SELECT DISTINCT user_id, category, subcategory FROM user_demographics SEMI JOIN audience USING (user_id)),
+i AS (SELECT DISTINCT user_id, category AS interest_category, subcategory AS interest_subcategory
+      FROM user_interests SEMI JOIN audience USING (user_id)),
+ds AS (SELECT category, subcategory, count(*) AS segment_users FROM d GROUP BY ALL),
+ins AS (SELECT interest_category, interest_subcategory, count(*) AS interest_users FROM i GROUP BY ALL),
+b AS (SELECT category, subcategory, interest_category, interest_subcategory, count(*) AS users
+      FROM d JOIN i USING (user_id) GROUP BY ALL)
+SELECT category, subcategory, interest_category, interest_subcategory, users, segment_users, interest_users,
+       100.0 * (users / segment_users) / (interest_users / (SELECT count(*) FROM audience)) AS index
+FROM b JOIN ds USING (category, subcategory) JOIN ins USING (interest_category, interest_subcategory)"""
+
+
 # --- building blocks -----------------------------------------------------------
 
 def keep_codes(keep_list: DataFrame) -> list[str]:
@@ -352,3 +366,22 @@ def impute_missing_demographics(spark: SparkSession, base_dir: str, cfg: RunConf
 
     t = Tables(spark, base_dir)
     return impute_demographics(t.coded_extract, t.variable_dictionary, t.user_demographics)
+
+
+def interest_index_by_demographic(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """How much more often each demographic segment has each interest than the whole audience; 100 is average.
+
+    The audience is everyone with labels of both kinds.
+    """
+    t = Tables(spark, base_dir)
+    segment, interest = ["category", "subcategory"], ["interest_category", "interest_subcategory"]
+    people = t.user_demographics.select("user_id", *segment).distinct()
+    likes = t.user_interests.select("user_id", *[F.col(c).alias(i) for c, i in zip(segment, interest, strict=True)]).distinct()
+    people, likes = people.join(likes, "user_id", "left_semi"), likes.join(people, "user_id", "left_semi")
+    audience = people.select("user_id").distinct().count()
+    return (people.join(likes, "user_id").groupBy(*segment, *interest).agg(F.count("*").alias("users"))
+            .join(people.groupBy(*segment).agg(F.count("*").alias("segment_users")), segment)
+            .join(likes.groupBy(*interest).agg(F.count("*").alias("interest_users")), interest)
+            .select(*segment, *interest, "users", "segment_users", "interest_users",
+                    (100 * (F.col("users") / F.col("segment_users")) / (F.col("interest_users") / F.lit(audience)))
+                    .alias("index")))

@@ -39,11 +39,11 @@ def test_votes_as_of_counts_exact_update_only(spark, base):
 
 def test_daily_run_labels(spark, base):
     out = daily.run_day(spark, base, golden.CONFIG)
-    assert_same_rows(out["demographics"].select("user_id", "category", "subcategory").collect(),
+    assert_same_rows(out.demographics.select("user_id", "category", "subcategory").collect(),
                      golden.EXPECTED_DEMOGRAPHICS)
-    assert_same_rows(out["interests"].select("user_id", "category", "subcategory").collect(),
+    assert_same_rows(out.interests.select("user_id", "category", "subcategory").collect(),
                      golden.EXPECTED_INTERESTS)
-    manifest = [r["value"] for r in spark.read.text(out["delivery"]["manifest"]).collect()]
+    manifest = [r["value"] for r in spark.read.text(out.delivery["manifest"]).collect()]
     assert manifest == ["AUDX_20240102000000_20240102235959.enc;5",
                         "AUDX_PROFILE_HEADER_20240102000000_20240102235959.enc;1399"]
 
@@ -107,8 +107,22 @@ def test_day_without_updates_keeps_states(spark, base):
     cfg = dataclasses.replace(golden.CONFIG, run_date=dt.date(2024, 1, 20))
     assert extract.daily_extract(spark, base, cfg).count() == 0
     out = daily.run_day(spark, base, cfg)
-    assert_same_rows(out["demographics"].select("user_id", "category", "subcategory").collect(),
+    assert_same_rows(out.demographics.select("user_id", "category", "subcategory").collect(),
                      golden.DEMOGRAPHICS_BEFORE)
-    assert_same_rows(out["interests"].select("user_id", "category", "subcategory").collect(),
+    assert_same_rows(out.interests.select("user_id", "category", "subcategory").collect(),
                      golden.INTERESTS_BEFORE)
-    assert spark.read.text(out["delivery"]["manifest"]).count() == 0
+    assert spark.read.text(out.delivery["manifest"]).count() == 0
+
+
+def test_days_in_a_row_build_on_each_other(spark, base):
+    import dataclasses
+    import datetime as dt
+
+    first, last = golden.CONFIG.run_date, golden.CONFIG.run_date + dt.timedelta(days=1)
+    whole = daily.run_days(spark, base, first, last, golden.CONFIG)
+    one = daily.run_day(spark, base, golden.CONFIG)
+    split = daily.run_days(spark, base, last, last, golden.CONFIG, one)
+    again = daily.run_day(spark, base, dataclasses.replace(golden.CONFIG, run_date=last), one)
+    assert_same_rows(whole.rows().collect(), split.rows().collect())
+    assert_same_rows(whole.rows().collect(), again.rows().collect())
+    assert_same_rows(daily.run_days(spark, base, first, first, golden.CONFIG).rows().collect(), one.rows().collect())
