@@ -158,14 +158,9 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Counts:
-    """Counts of integer values, merged as they come so that memory follows the distinct ones.
+    """Counts of integer values, merged as they come so that memory follows the distinct ones."""
 
-    With a ``limit``, values met once so far are dropped whenever there are more distinct ones than that; the
-    counts of frequent values can then fall short a little.
-    """
-
-    def __init__(self, limit: int | None = None) -> None:
-        self.limit = limit
+    def __init__(self) -> None:
         self.parts: list[tuple[np.ndarray, np.ndarray]] = []
         self.waiting = 0
 
@@ -174,9 +169,7 @@ class Counts:
             self.parts.append(np.unique(values, return_counts=True))
             self.waiting += len(self.parts[-1][0])
             if self.waiting > 2_000_000 + 2 * len(self.parts[0][0]):
-                values, counts = self.result()
-                if self.limit and len(values) > self.limit:
-                    self.parts = [(values[counts > 1], counts[counts > 1])]
+                self.result()
 
     @property
     def size(self) -> int:

@@ -23,8 +23,15 @@ MAX_DISTINCT = 3_000_000
 
 
 def most_frequent(vocabulary: DataFrame, columns: list[str], limit: int = MAX_FREQUENT) -> dict[str, np.ndarray]:
-    """The entries with the largest ``n``, in the order of ``part``, as arrays."""
-    rows = vocabulary.select("part", "n", *columns).orderBy(F.desc("n"), "part").limit(limit).toPandas()
+    """Entries with a large ``n``, at most ``limit``, in the order of ``part``, as arrays.
+
+    They are those above some frequency, so that no more than these are ever sent to the driver.
+    """
+    size = F.floor(8 * F.log2("n")).cast("int")
+    sizes = vocabulary.groupBy(size.alias("size")).count().toPandas().sort_values("size", ascending=False)
+    fitting = sizes["size"][sizes["count"].cumsum() <= limit]  # a few hundred sizes at most
+    least = int(fitting.min()) if len(fitting) else 2**31 - 1
+    rows = vocabulary.where(size >= least).select("part", "n", *columns).toPandas()
     rows = rows.iloc[np.argsort(rows["part"].to_numpy(np.int64).view(np.uint64))]
     return {"part": rows["part"].to_numpy(np.int64).view(np.uint64), "n": rows["n"].to_numpy(np.int64)} \
         | {c: rows[c].to_numpy() for c in columns}
