@@ -15,7 +15,8 @@ texts are first compared with their neighbours in an arbitrary order under each
 true groups. Only texts that are still apart, though they share a signature, are then compared with each other.
 
 - NULL and empty texts have no token and are linked with nothing.
-- Texts with equal sets are linked. Rows that repeat a ``doc_id`` count as one document with all their texts.
+- Texts with equal sets are linked. Rows that repeat a ``doc_id`` are grouped each by its own text; when one of them
+  is dropped as a near duplicate, all are.
 - A NULL ``doc_id`` gets a NULL ``component_id``.
 """
 
@@ -32,14 +33,18 @@ from pyspark.sql import functions as F
 from cohortline.llm.components import connected_components
 from cohortline.llm.storage import Scratch
 from cohortline.llm.texts import Counts, find_words, mix, per_text, shingles, steps
+from cohortline.llm.vocabulary import MAX_DISTINCT, most_frequent
 from cohortline.sources.tables import read_table
 
 #: At most so many frequent tokens are shipped to the tasks. Which tokens count as frequent changes only the work
 #: done, never the result.
 MAX_FREQUENT = 200_000
-#: A token is reported as frequent by a task that sees it in so many texts, and taken as such from so many in all.
-LOCAL_TEXTS = 5
+#: A token counts as frequent from so many texts on.
 FREQUENT_TEXTS = 25
+#: A set's profile counts its tokens in so many bins.
+BINS = 256
+#: Under one signature, so many sets are compared with as many others at a time.
+BLOCK = 1000
 
 
 @dataclass(frozen=True)
@@ -75,21 +80,50 @@ def token_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> Sets:
     return Sets(tokens[new], np.concatenate([[0], np.cumsum(np.bincount(text[new], minlength=len(runs)))]))
 
 
-def frequent_tokens(docs: DataFrame, words: int) -> np.ndarray:
-    """Tokens that many texts share, in rising order."""
+def profiles(sets: Sets) -> np.ndarray:
+    """How many tokens of each set fall in each bin, 255 standing for that many or more."""
+    text = np.repeat(np.arange(len(sets.first) - 1), np.diff(sets.first))
+    bins = (sets.tokens >> np.uint64(56)).astype(np.int64)
+    counts = np.bincount(text * BINS + bins, minlength=(len(sets.first) - 1) * BINS)
+    return np.minimum(counts, 255).astype(np.uint8).reshape(-1, BINS)
+
+
+def _may_miss(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many tokens of a set may be missing from one that it is linked with."""
+    return sizes - -(-percent * sizes // 100)
+
+
+def _rank(chosen: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How many chosen tokens stand before each token of its text."""
+    before = np.zeros(len(chosen) + 1, np.int64)
+    np.cumsum(chosen, out=before[1:])
+    return before[:-1] - np.repeat(before[first[:-1]], np.diff(first))
+
+
+def frequent_tokens(docs: DataFrame, how: Similarity, scratch: Scratch) -> np.ndarray:
+    """Tokens that stand near the beginning of many texts' sets, in rising order.
+
+    Only these can crowd the index. Twice the length of a prefix is counted, as prefixes grow by what is frequent.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counts(limit=4_000_000)
+        def table() -> pa.RecordBatch:
+            tokens, n = counts.result()
+            return pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(n)], names=["part", "n"])
+
+        counts = Counts()
         for batch in batches:
             for _, _, data, offsets in steps(batch.column(0)):
-                counts.add(token_sets(data, offsets, words).tokens)
-        tokens, n = counts.result()
-        many = n >= LOCAL_TEXTS
-        yield pa.RecordBatch.from_arrays([pa.array(tokens[many].view(np.int64)), pa.array(n[many])],
-                                         names=["token", "n"])
+                sets = token_sets(data, offsets, how.words)
+                sizes = np.diff(sets.first)
+                place = _rank(np.ones(len(sets.tokens), bool), sets.first)
+                counts.add(sets.tokens[place < np.repeat(2 * (_may_miss(sizes, how.percent) + 1), sizes)])
+                if counts.size > MAX_DISTINCT:
+                    yield table()
+                    counts = Counts()
+        yield table()
 
-    rows = (docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= FREQUENT_TEXTS).orderBy(F.desc("n"), "token").limit(MAX_FREQUENT).toPandas())
-    return np.sort(rows["token"].to_numpy(np.int64).view(np.uint64))
+    counted = docs.select("text").mapInArrow(count, "part long, n long").groupBy("part").agg(F.sum("n").alias("n"))
+    return most_frequent(scratch.keep(counted.where(F.col("n") >= FREQUENT_TEXTS)), [], MAX_FREQUENT)["part"]
 
 
 def _level(sizes: np.ndarray) -> np.ndarray:
@@ -102,11 +136,10 @@ def signatures(sets: Sets, frequent: np.ndarray, percent: int) -> tuple[np.ndarr
     text = np.repeat(np.arange(len(sizes)), sizes)
     at = np.minimum(np.searchsorted(frequent, sets.tokens), max(len(frequent) - 1, 0))
     common = frequent[at] == sets.tokens if len(frequent) else np.zeros(len(text), bool)
-    absent = sizes - -(-percent * sizes // 100)  # so many tokens may be missing from a linked text
+    absent = _may_miss(sizes, percent)
 
     rare = ~common
-    rank = np.cumsum(rare) - rare
-    rank -= np.repeat(rank[np.minimum(sets.first[:-1], max(len(rank) - 1, 0))] if len(rank) else sizes, sizes)
+    rank = _rank(rare, sets.first)
     n_rare = per_text(rare, sets.first)
     single = rare & (rank <= absent[text])
     found, owner = [mix(sets.tokens[single])], [text[single]]
@@ -122,7 +155,7 @@ def signatures(sets: Sets, frequent: np.ndarray, percent: int) -> tuple[np.ndarr
             continue
         top = (1.25 ** (level + 1)).astype(np.int64) + 1  # no text of the level is larger
         differing = (sizes + np.minimum(top, largest)) * (100 - percent) // (100 + percent)
-        classes = 3 * (2 * top * (100 - percent) // (100 + percent)) // 2 + 1
+        classes = 9 * (2 * top * (100 - percent) // (100 + percent)) // 8 + 2
         owner_of, token = text[mine], sets.tokens[mine]
         label = (mix(token + np.uint64(7)) >> np.uint64(1)).astype(np.int64) % classes[owner_of]
         group = np.lexsort((label, owner_of))
@@ -135,8 +168,7 @@ def signatures(sets: Sets, frequent: np.ndarray, percent: int) -> tuple[np.ndarr
         filled = np.bincount(owner_of[heads], minlength=len(sizes))
         short |= extended & (level <= _level(largest)) & (filled <= differing - n_rare)
     # Too few filled classes for the guarantee, as in very short texts: such texts find each other by single tokens.
-    rank = np.cumsum(common) - common
-    rank -= np.repeat(rank[np.minimum(sets.first[:-1], max(len(rank) - 1, 0))] if len(rank) else sizes, sizes)
+    rank = _rank(common, sets.first)
     single = common & short[text] & (rank + n_rare[text] <= absent[text])
     found.append(mix(sets.tokens[single]))
     owner.append(text[single])
@@ -165,13 +197,15 @@ def index(docs: DataFrame, frequent: np.ndarray, how: Similarity) -> DataFrame:
                 seen = np.concatenate([seen, ids[new]])
                 listed = new[owner]
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owner[listed], minlength=len(ids)))])
+                profile = pa.FixedSizeBinaryArray.from_buffers(
+                    pa.binary(BINS), len(ids), [None, pa.py_buffer(profiles(sets).tobytes())]).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(i, j - i), pa.array(sizes), pa.array(ids, mask=sizes == 0),
+                    [batch.column(0).slice(i, j - i), pa.array(sizes), pa.array(ids, mask=sizes == 0), profile,
                      pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(found[listed].view(np.int64)))],
-                    names=["doc_id", "n_shingles", "set_id", "signatures"])
+                    names=["doc_id", "n_shingles", "set_id", "profile", "signatures"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        build, "doc_id long, n_shingles long, set_id long, signatures array<long>")
+        build, "doc_id long, n_shingles long, set_id long, profile binary, signatures array<long>")
 
 
 def _neighbours(percent: int):
@@ -204,6 +238,76 @@ def _neighbours(percent: int):
     return walk
 
 
+def _bound(one: np.ndarray, other: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether profiles allow a link: sets can't share more tokens of a bin than either has there."""
+    both = np.minimum(one, other).sum(1, dtype=np.int64)
+    return (100 * both >= percent * (sizes - both)) | ((one == 255) & (other == 255)).any(1)
+
+
+def _may_match(pairs: DataFrame, holders: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose profiles allow a link."""
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (_stack(c) for c in batch.columns[2:4])
+            sizes = sum(c.to_numpy() for c in batch.columns[4:])
+            yield batch.select([0, 1]).filter(pa.array(_bound(one, other, sizes, percent)))
+
+    sets = holders.select("set_id", "profile", "n_shingles")
+    return (pairs.join(sets.toDF("a", "one", "size"), "a").join(sets.toDF("b", "other", "other_size"), "b")
+            .select("a", "b", "one", "other", "size", "other_size").mapInArrow(bound, "a long, b long"))
+
+
+def _stack(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BINS)
+
+
+def _still_apart(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a signature, aren't connected yet, and may be linked by their sizes and profiles.
+
+    ``placed`` has ``signature``, ``members`` (how many sets share it), ``set_id``, ``root``, ``n_shingles`` and
+    ``profile``. The sets under a signature are split into blocks of about ``BLOCK``, and each two blocks are compared
+    in one step of one task, so no task holds a whole large group and no pair is written that can't be a link.
+    """
+    blocks = F.floor(F.col("members") / BLOCK + 1).cast("int")
+    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    cells = (placed.withColumn("blocks", blocks).withColumn("block", block)
+             .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("signature", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"),
+                     "block", "set_id", "root", "n_shingles", "profile"))
+
+    def pairs(cell: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        low, high, block, sets, root, size, profile = cell
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        found = []
+        for at in range(0, len(left), 16):
+            i, j = (x.ravel() for x in np.meshgrid(left[at:at + 16], right, indexing="ij"))
+            may = (root[i] != root[j]) & (100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j]))
+            i, j = i[may & ((low != high)[0] | (i < j))], j[may & ((low != high)[0] | (i < j))]
+            may = _bound(profile[i], profile[j], size[i] + size[j], percent)
+            found.append((sets[i[may]], sets[j[may]]))
+        a, b = (np.concatenate([f[k] for f in found] or [np.empty(0, np.int64)]) for k in (0, 1))
+        return np.minimum(a, b), np.maximum(a, b)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[np.ndarray] | None = None
+        for batch in batches:
+            rows = [*(c.to_numpy() for c in batch.columns[:-1]), _stack(batch.columns[-1])]
+            rows = rows if kept is None else [np.concatenate(x) for x in zip(kept, rows, strict=True)]
+            keys = np.stack(rows[:3])
+            heads = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(0)]))
+            for i, j in zip(heads[:-1], heads[1:]):
+                yield table(*pairs([x[i:j] for x in rows[1:]]))
+            kept = [x[heads[-1]:] for x in rows]
+        if kept is not None:
+            yield table(*pairs(kept[1:]))
+
+    def table(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    return (cells.repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high", "block", "set_id")
+            .mapInArrow(walk, "a long, b long").distinct())
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
     """The pairs (``a``, ``b``) of sets that are similar enough; ``texts`` has a text for each set."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,37 +343,41 @@ def group(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     result = Scratch(spark)
     with Scratch(spark) as scratch:
-        indexed = scratch.keep(index(docs, frequent_tokens(docs, how.words), how))
+        indexed = scratch.keep(index(docs, frequent_tokens(docs, how, scratch), how))
         listed = indexed.select(F.explode("signatures").alias("signature"), "set_id", "n_shingles")
         met = scratch.keep(listed.repartition("signature")
                            .sortWithinPartitions("signature", F.xxhash64("signature", "set_id"), "set_id")
                            .mapInArrow(_neighbours(how.percent), "signature long, a long, size long, b long"))
-        first = scratch.keep(met.where("b IS NOT NULL")
-                             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        near = scratch.keep(met.where("b IS NOT NULL")
+                            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         crowds = met.where("b IS NULL").select("signature", F.col("a").alias("set_id"), "size")
 
-        involved = first.select("a").union(first.select("b")).union(crowds.select("set_id")).distinct()
-        holders = indexed.groupBy("set_id").agg(F.min("doc_id").alias("holder"))
-        holders = holders.join(involved, holders.set_id == involved.a, "left_semi")
-        texts = scratch.keep(docs.join(holders, docs.doc_id == holders.holder).select("set_id", "text"))
+        least = indexed.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("least"))
+        involved = near.select("a").union(near.select("b")).union(crowds.select("set_id")).distinct()
+        holders = scratch.keep(indexed.join(least, ["set_id"]).where("doc_id = least").dropDuplicates(["set_id"])
+                               .join(involved, F.col("set_id") == F.col("a"), "left_semi")
+                               .select("set_id", "doc_id", "n_shingles", "profile"))
+
+        def verified(likely: DataFrame) -> DataFrame:
+            likely = scratch.keep(likely)
+            ends = likely.select("a").union(likely.select("b")).distinct()
+            needed = holders.join(ends, holders.set_id == ends.a, "left_semi").select("set_id", F.col("doc_id").alias("holder"))
+            texts = scratch.keep(docs.join(needed, docs.doc_id == needed.holder).select("set_id", "text"))
+            return scratch.keep(_verify(likely, texts, how))
 
-        links = scratch.keep(_verify(first, texts, how))
+        links = verified(_may_match(near, holders, how.percent))
         joined = connected_components(links, scratch)
 
         # Under each signature, only sets that are not connected yet are left to compare.
         placed = crowds.join(joined, crowds.set_id == joined.node, "left").select(
-            "signature", "set_id", "size", F.coalesce("root", "set_id").alias("root"))
-        apart = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        placed = scratch.keep(placed.join(apart, "signature", "left_semi"))
-        one, other = placed.alias("x"), placed.alias("y")
-        rest = (one.join(other, F.expr(
-            f"x.signature = y.signature AND x.set_id < y.set_id AND x.root <> y.root AND "
-            f"100 * least(x.size, y.size) >= {how.percent} * greatest(x.size, y.size)"))
-            .selectExpr("x.set_id AS a", "y.set_id AS b").distinct().join(first, ["a", "b"], "left_anti"))
-        more = scratch.keep(_verify(scratch.keep(rest), texts, how))
-        joined = connected_components(links.union(more), scratch)
-
-        least = indexed.groupBy("set_id").agg(F.min("doc_id").alias("least"))
+            "signature", "set_id", F.coalesce("root", "set_id").alias("root"))
+        apart = placed.groupBy("signature").agg(F.min("root").alias("least"), F.max("root").alias("most"),
+                                                F.count("*").alias("members")).where("least < most")
+        placed = (placed.join(apart.select("signature", "members"), "signature")
+                  .join(holders.select("set_id", "n_shingles", "profile"), "set_id"))
+        rest = _still_apart(placed, how.percent).join(near, ["a", "b"], "left_anti")
+        joined = connected_components(links.union(verified(rest)), scratch)
+
         rooted = least.join(joined, least.set_id == joined.node, "left").select(
             "set_id", "least", F.coalesce("root", "set_id").alias("root"))
         components = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component")), "root")

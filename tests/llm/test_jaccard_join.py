@@ -45,6 +45,7 @@ def variants(seed, base, n, edits):
 @pytest.mark.parametrize("how", [Similarity(), Similarity(4, 85), Similarity(2, 60)])
 def test_groups_match_comparing_every_pair(spark, how, monkeypatch):
     monkeypatch.setattr(jaccard_join, "FREQUENT_TEXTS", 8)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 7)
     passage = corpus.prose(77, 60)
     data = corpus.rows()
     data += [(2000 + i, t, "en", "x", 0) for i, t in enumerate(variants(1, corpus.prose(500, 150), 60, 7))]
