@@ -84,7 +84,7 @@ def count_pieces(docs: DataFrame, definition: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
-                ids = encoder(shared.value).encode(pc.cast(part.column(2), pa.string()).to_pylist())
+                ids = map(encoder(shared.value).encode_part, pc.cast(part.column(2), pa.string()).to_pylist())
                 yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array([len(x) // 4 for x in ids], pa.int32())],
                                                  names=["part", "n", "tokens"])
 
