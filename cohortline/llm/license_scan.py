@@ -11,6 +11,7 @@ never dropped.
 
 from __future__ import annotations
 
+import re
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,10 +27,14 @@ SPAN = 16
 
 
 def _prefilter(rules: list[Rule]) -> str:
-    """Matches every text that holds a rule's words; common keywords count only before a word that may follow them."""
+    """Matches every text that holds a rule's words; common keywords count only before a word that may follow them.
+
+    A keyword is left out only where all its rules need "license" or "clause", or another rule's keyword, beside it.
+    """
+    needed = lambda r: re.sub(r"\(\?:[^()]*\)\?", "", r.pattern)  # without the groups that a text may leave out
     return (r"(?i)licen[cs]|all[^a-z0-9]+rights|public[^a-z0-9]+domain|proprietary|cc[^a-z0-9]*(?:by|0|zero)|"
             r"creative[^a-z0-9]+commons|clause|bsd|" + "|".join(sorted(
-                {r.keyword for r in rules if "licen" not in r.pattern and "clause" not in r.pattern
+                {r.keyword for r in rules if "licen" not in needed(r) and "clause" not in needed(r)
                  and r.keyword not in {"all", "public", "cc", "creative", "new", "zero", "simplified", "modified",
                                        "revised", "original"}})))
 

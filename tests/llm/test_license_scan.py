@@ -15,7 +15,7 @@ NOTICES = {
     "GNU Lesser General Public License v2.1 or later": "lgpl-2.1", "All rights reserved.": "proprietary",
     "the BSD 3-Clause licence": "bsd-3", "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa-4",
     "under the mit licenses, apache license version 20, xcc by nc": "apache", "permit license": "",
-    "MIT License": "mit", "Apache License Version 2 under the MIT License, under the mit license": "apache-2,mit",
+    "MIT License": "mit", "Released under Apache 2.0": "apache-2", "Apache-2.0": "apache-2", "Apache License Version 2 under the MIT License, under the mit license": "apache-2,mit",
 }
 
 
@@ -46,16 +46,25 @@ def test_base_phrases_match_a_plain_search(spark):
             assert r.labels == NOTICES[texts[r.doc_id]], texts[r.doc_id]
 
 
+def spellings(pattern):
+    """Every text that a rule's pattern matches."""
+    if group := re.search(r"\(\?:([^()]*)\)(\??)|\[(\w+)\]|([^)])\?(?!:)", pattern):
+        words, optional, letters, letter = group.groups()
+        choices = words.split("|") if words is not None else list(letters or letter)
+        for choice in choices + [""] * bool(optional or letter):
+            yield from spellings(pattern[:group.start()] + choice + pattern[group.end():])
+    else:
+        yield pattern
+
+
 def test_every_rule_passes_the_prefilter():
     rules = license_rules.all_rules()
     assert len(rules) > 200
     prefilter = re.compile(license_scan._prefilter(rules))
     for rule in rules:
-        example = rule.pattern.replace("[sc]", "s")
-        while "(" in example:  # take the first of each group's alternatives
-            example = re.sub(r"\(\?:([^()|]*)[^()]*\)\??", r"\1", example)
-        example = example.replace(" ?", " ")
-        assert prefilter.search(example), (rule, example)
+        for example in set(spellings(rule.pattern)):
+            assert re.fullmatch(rule.pattern, example), (rule, example)
+            assert prefilter.search(example), (rule, example)
 
 
 def test_no_python_runs_in_the_plan(spark, capsys):
