@@ -7,8 +7,8 @@ handles is bounded by the capacity, not by the number of documents.
 
 The counts are packed in two steps. Martello and Toth's reduction first fixes every sequence that is provably at
 least as good as any other for its longest document: one filled exactly by a second document, one that no second
-document fits, and one that takes a second document but no third. The rest go, longest first, where they leave
-the least room.
+document fits, and one that takes a second document but no third. Dominating sets of three aren't looked for. The rest go,
+longest first, where they leave the least room.
 
 - NULL and empty texts consist of the end token alone.
 - Repeated rows are packed as often as they occur.
