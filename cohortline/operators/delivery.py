@@ -52,13 +52,15 @@ def row_index(df: DataFrame, order_cols: Sequence[str], num_partitions: int | No
 def assign_shards(df: DataFrame, order_cols: Sequence[str], target: int,
                   num_partitions: int | None = None) -> DataFrame:
     """Cut rows into contiguous shards of about ``target`` rows, the last taking
-    the remainder: shard = min(rank div size, count - 1)."""
-    indexed, n = row_index(df, order_cols, num_partitions)
-    if n == 0:
-        return indexed.drop("_i").withColumn("shard", F.lit(None).cast("int")).limit(0)
+    the remainder: shard = min(rank div size, count - 1).
+
+    The order columns must tell rows apart: only they are ranked, and the other
+    columns, which may be many, are joined back.
+    """
+    indexed, n = row_index(df.select(*order_cols), order_cols, num_partitions)
     count, size = shard_count_and_size(n, target)
-    shard = F.least(F.floor(F.col("_i") / F.lit(size)), F.lit(count - 1)).cast("int")
-    return indexed.withColumn("shard", shard).drop("_i")
+    shard = F.least(F.floor(F.col("_i") / F.lit(max(size, 1))), F.lit(count - 1)).cast("int")
+    return df.join(indexed.select(*order_cols, shard.alias("shard")), list(order_cols))
 
 
 def shard_windows(sharded: DataFrame, prefix: str, shard_prefix: str) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from cohortline.functions import is_like
 from cohortline.operators.common import rows_at_group_max
+from cohortline.operators.components import connected_components
+from cohortline.sources.scratch import Scratch
 
 
 def filter_cohort(scores: DataFrame, day: int) -> DataFrame:
@@ -125,3 +127,18 @@ def force_include_keys(candidates: DataFrame, forced: DataFrame) -> DataFrame:
     """Distinct union of the day's candidates and forced ones."""
     cols = ["external_key", "profile_id", "update_ms", "created_ms"]
     return candidates.select(*cols).unionByName(forced.select(*cols)).distinct()
+
+
+def identity_groups(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every external key and profile (``kind``, ``id``) with the group that ``links`` connect it with.
+
+    ``group_id`` is the group's smallest profile; ``keys`` and ``profiles`` count its members. Each id carries its
+    kind while groups are found, profiles sorting first, so a key that reads like a profile is not taken for it.
+    """
+    edges = links.select(F.concat(F.lit("0"), "profile_id").alias("a"), F.concat(F.lit("1"), "external_key").alias("b"))
+    found = connected_components(edges, scratch)
+    is_key = F.col("node").startswith("1")
+    sizes = found.groupBy("root").agg(F.count_if(is_key).alias("keys"), F.count_if(~is_key).alias("profiles"))
+    return found.join(sizes, "root").select(
+        F.when(is_key, "key").otherwise("profile").alias("kind"), F.expr("substring(node, 2)").alias("id"),
+        F.expr("substring(root, 2)").alias("group_id"), "keys", "profiles")

@@ -25,11 +25,10 @@ def snapshot_scores(identities: DataFrame, scores: DataFrame, exclude_pattern: s
     """
     rows = exclude_namespace(scores, exclude_pattern).select(
         "profile_id", "update_ms", attribute_name("parent_name", "name").alias("attribute"), "value")
-    return (identities.join(rows, ["profile_id", "update_ms"])
-            .select("external_key", "profile_id",
-                    format_epoch_ms("created_ms").alias("created_at"),
-                    format_epoch_ms("update_ms").alias("last_update"),
-                    "attribute", "value"))
+    timed = identities.select("external_key", "profile_id", "update_ms", format_epoch_ms("created_ms").alias("created_at"),
+                              format_epoch_ms("update_ms").alias("last_update"))
+    return timed.join(rows, ["profile_id", "update_ms"]).select(
+        "external_key", "profile_id", "created_at", "last_update", "attribute", "value")
 
 
 def distinct_days(df: DataFrame, column: str) -> list[int]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.functions import parse_window
@@ -26,21 +26,11 @@ def file_rank() -> F.Column:
     return F.struct(parse_window(F.col("file_name"))[1].alias("window_end"), F.col("file_name"))
 
 
-def distinct_users(labels: DataFrame) -> DataFrame:
-    return labels.select("user_id").distinct()
-
-
 def delete_by_key(state: DataFrame, ids: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """State rows whose keys are not among ``ids``."""
     return state.join(ids.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def upsert_by_key(state: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Insert new key rows, overwrite existing ones, leave the rest."""
-    cols = state.columns
-    return delete_by_key(state, batch, keys).select(*cols).unionByName(batch.select(*cols))
-
-
 def replace_by_key(state: DataFrame, batch: DataFrame, present: DataFrame,
                    key: str = "user_id") -> DataFrame:
     """Drop every state row of the ``present`` users and add the batch rows."""
@@ -48,27 +38,22 @@ def replace_by_key(state: DataFrame, batch: DataFrame, present: DataFrame,
     return delete_by_key(state, present, [key]).select(*cols).unionByName(batch.select(*cols))
 
 
-def latest_label_per_key(labels: DataFrame, keys: Sequence[str], value: str = "subcategory") -> DataFrame:
-    """Per key, ``value`` from the latest file labelling it (one label per file and key)."""
-    best = F.max(F.struct(file_rank().alias("r"), F.col(value).alias("v")))
-    return labels.groupBy(*keys).agg(best.alias("b")).select(*keys, F.col("b.v").alias(value))
-
-
 def latest_file_per_user(rows: DataFrame) -> DataFrame:
     """``(user_id, file_name)`` of each user's latest file among ``rows``."""
     best = F.max(file_rank())
     return rows.groupBy("user_id").agg(best.alias("r")).select("user_id", F.col("r.file_name").alias("file_name"))
 
 
-def latest_file_rows(labels: DataFrame) -> DataFrame:
-    """Each user's label rows from their latest labelled file, repeats kept."""
-    return rows_at_group_max(with_file_order(labels), ["user_id"], ["window_end", "file_name"]).drop("window_end")
+def _merge(state: DataFrame, labels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the label rows of the latest file that has some, or else the state's; each input is read once."""
+    before = state.withColumns({"window_end": F.lit(""), "file_name": F.lit("")})  # older than any file
+    both = before.unionByName(with_file_order(labels).select(*before.columns))
+    return rows_at_group_max(both, keys, ["window_end", "file_name"]).select(*state.columns)
 
 
 def merge_demographics(state: DataFrame, labels: DataFrame) -> DataFrame:
     """Upsert the newest label per (user, category) into the demographic state."""
-    batch = latest_label_per_key(labels, ["user_id", "category"])
-    return upsert_by_key(state.distinct(), batch, ["user_id", "category"])
+    return _merge(state.distinct(), labels, ["user_id", "category"])
 
 
 def merge_interests(state: DataFrame, labels: DataFrame) -> DataFrame:
@@ -76,8 +61,26 @@ def merge_interests(state: DataFrame, labels: DataFrame) -> DataFrame:
 
     Users with no qualifying interest keep their earlier rows.
     """
-    newest = latest_file_rows(labels).select("user_id", "category", "subcategory")
-    return replace_by_key(state, newest, labels.select("user_id"))
+    return _merge(state, labels, ["user_id"])
+
+
+def label_periods(state: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labels that each user had in turn in each category, the state's first, then those of each file in order.
+
+    Neighbouring equal labels are one period. ``valid_from`` is the window end of the file that began it, NULL for the
+    state's label; ``valid_to`` is where the next period begins; ``files`` counts the files that confirm the label.
+    """
+    pair = Window.partitionBy("user_id", "category")
+    in_order = pair.orderBy(F.col("window_end").asc_nulls_first(), "file_name")
+    both = state.distinct().unionByName(with_file_order(labels), allowMissingColumns=True)
+    begins = ~F.col("subcategory").eqNullSafe(F.lag("subcategory").over(in_order))
+    numbered = both.withColumn("begins", begins.cast("int")).withColumn("period", F.sum("begins").over(in_order).cast("int"))
+    # The first label of a period has the smallest window end; a NULL one, the state's, counts as smaller still.
+    periods = numbered.groupBy("user_id", "category", "period").agg(
+        F.first("subcategory").alias("subcategory"), F.count("file_name").alias("files"),
+        F.when(F.count("window_end") == F.count("*"), F.min("window_end")).alias("valid_from"))
+    return periods.select("user_id", "category", "period", "subcategory", "valid_from",
+                          F.lead("valid_from").over(pair.orderBy("period")).alias("valid_to"), "files")
 
 
 def merge_interests_all_present(state: DataFrame, labels: DataFrame, present_rows: DataFrame) -> DataFrame:

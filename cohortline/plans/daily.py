@@ -45,7 +45,7 @@ def run_day(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT, start:
     """
     t = Tables(spark, base_dir)
     start = start or source_states(spark, base_dir)
-    delivered = package(spark, base_dir, cfg)
+    delivered = package(spark, base_dir, cfg, write_wide_shards=True)
     coded = read_delivery_files(spark, delivered["data"], delivered["codes"])
     dictionary = t.variable_dictionary
     demographics = state.merge_demographics(start.demographics, coded_demographic_labels(coded, dictionary))

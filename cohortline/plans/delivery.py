@@ -19,7 +19,7 @@ from cohortline.operators import delivery as ops
 from cohortline.functions.sqltext import ident
 from cohortline.operators.reshape import encode_columns
 from cohortline.plans.extract import SNAPSHOT_CTE, stored_extract
-from cohortline.session import dataset_tag, use_utc, work_dir
+from cohortline.session import dataset_tag, fresh_dir, use_utc, work_dir
 from cohortline.sources import files
 from cohortline.sources.store import VersionedTable
 from cohortline.sources.tables import Tables
@@ -118,21 +118,21 @@ def write_delivery_files(coded: DataFrame, data_dir: str) -> None:
     ordered = (coded.repartition(parts, "file_name")
                .sortWithinPartitions("file_name", *KEYS)
                .drop(*KEYS))
-    files.write_quoted_csv(ordered, data_dir, partition_by="file_name")
+    files.write_quoted_csv(ordered, data_dir, name_by="file_name")
 
 
 def read_delivery_files(spark: SparkSession, data_dir: str, codes: list[str]) -> DataFrame:
     """Coded extract rows read back from delivered files, with their file name."""
-    df = (spark.read.schema(files.coded_schema(codes).add("file_name", "string"))
+    df = (spark.read.schema(files.coded_schema(codes))
           .option("sep", ";").option("header", True).option("quote", '"').option("escape", '"')
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("mode", "FAILFAST").csv(data_dir))
-    return df.selectExpr("file_name", *[ident(c) for c in df.columns if c != "file_name"])
+    return df.selectExpr("_metadata.file_name", *[ident(c) for c in df.columns])
 
 
 def write_manifest(manifest_rows: DataFrame, path: str) -> None:
-    """``name;count`` lines, each ending in a newline, as one text file."""
-    ops.manifest_lines(manifest_rows).write.mode("overwrite").option("lineSep", "\n").text(path)
+    """``name;count`` lines, each ending in a newline, as the plain text file ``path``."""
+    files.write_text_file(ops.manifest_lines(manifest_rows), path)
 
 
 def delivery_store(spark: SparkSession, base_dir: str, cfg: RunConfig) -> VersionedTable:
@@ -146,12 +146,13 @@ def write_wide_shards_csv(sharded: DataFrame, windows: DataFrame, path: str) ->
     parts = max(1, int(sharded.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ordered = (sharded.join(names, "shard").drop("shard").repartition(parts, "shard_file")
                .sortWithinPartitions("shard_file", *KEYS))
-    files.write_wide_csv(ordered, path, partition_by="shard_file")
+    files.write_wide_csv(ordered, path, name_by="shard_file")
 
 
-def package(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT, write_wide_shards: bool = True) -> dict:
+def package(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT, write_wide_shards: bool = False) -> dict:
     """Write the day's delivery into a fresh folder and make it current.
 
+    The raw wide shards are written beside the coded files only if asked for.
     Returns the folder, its data and manifest paths and the variable codes.
     """
     use_utc(spark)
@@ -180,20 +181,10 @@ def package(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT, write_
 
 
 def encrypt_delivery(spark: SparkSession, data_dir: str, key_table: str, key_id: str) -> DataFrame:
-    """Every line of the delivered data files, header included, encrypted.
-
-    Each file is read whole (its size is bounded by the shard size) so line
-    numbers are exact; lines are numbered from 0 (the header).
-    """
-    texts = (spark.read.option("recursiveFileLookup", True)
-             .text(data_dir, wholetext=True).where(F.col("_metadata.file_name").endswith(".csv"))
-             .select(F.regexp_extract(F.col("_metadata.file_path"), r"file_name=([^/]+)/[^/]*$", 1)
-                     .alias("file_name"), "value"))
-    lines = texts.select(
-        F.replace("file_name", F.lit(".csv"), F.lit(".enc")).alias("file_name"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("line_no", "line"))
-    keys = spark.read.parquet(key_table)
-    out = ops.encrypt_lines(lines.withColumn("line_no", F.col("line_no").cast("long")), keys, F.lit(key_id))
+    """Every line of the delivered data files, header included, encrypted; lines are numbered from 0 (the header)."""
+    lines = files.numbered_lines(spark, data_dir, glob="*.csv").withColumn(
+        "file_name", F.replace("file_name", F.lit(".csv"), F.lit(".enc")))
+    out = ops.encrypt_lines(lines, spark.read.parquet(key_table), F.lit(key_id))
     return out.select("file_name", "line_no", "payload")
 
 
@@ -214,9 +205,7 @@ def delivery_manifest(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAU
     use_utc(spark)
     coded = Tables(spark, base_dir).coded_extract.select("file_name", "user_id")
     rows = ops.manifest(coded, cfg.file_prefix, cfg.header_count)
-    path = work_dir(spark, "manifest", dataset_tag(base_dir),
-                    manifest_file_name(cfg.file_prefix, cfg.previous_day_text))
-    write_manifest(rows, path)
+    write_manifest(rows, f"{fresh_dir(spark, 'manifest')}/{manifest_file_name(cfg.file_prefix, cfg.previous_day_text)}")
     return rows.select("name", "record_count")
 
 

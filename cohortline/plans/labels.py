@@ -8,14 +8,17 @@ those of their newest labelled file. States are written as new versions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortline.config import DEFAULT, RunConfig
 from cohortline.operators import classify, reshape, state
 from cohortline.session import dataset_tag, work_dir
+from cohortline.sources import files
 from cohortline.sources.store import VersionedTable
-from cohortline.sources.tables import Tables
+from cohortline.sources.tables import Tables, nan_to_null
 
 _LONG = r"""
 long AS (
@@ -69,6 +72,25 @@ SELECT s.* FROM (SELECT DISTINCT user_id, category, subcategory FROM user_demogr
 WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.user_id = s.user_id AND b.category = s.category)
 UNION ALL SELECT * FROM batch"""
 
+DEMOGRAPHIC_LABEL_HISTORY_SQL = "WITH" + _DEMOGRAPHIC_CTE + f""",
+steps AS (
+  SELECT user_id, category, subcategory, NULL AS valid_from, NULL AS file_name FROM user_demographics
+  UNION ALL
+  SELECT user_id, category, subcategory, {_WINDOW_END}, file_name FROM demographic_labels),
+marked AS (
+  SELECT *, CASE WHEN subcategory = lag(subcategory) OVER w THEN 0 ELSE 1 END AS begins FROM steps
+  WINDOW w AS (PARTITION BY user_id, category ORDER BY valid_from NULLS FIRST, file_name)),
+numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY user_id, category ORDER BY valid_from NULLS FIRST, file_name) AS period
+  FROM marked),
+began AS (SELECT user_id, category, period, subcategory, valid_from FROM numbered WHERE begins = 1)
+SELECT b.user_id, b.category, b.period::INTEGER AS period, b.subcategory, b.valid_from,
+       (SELECT n.valid_from FROM began n
+        WHERE n.user_id = b.user_id AND n.category = b.category AND n.period = b.period + 1) AS valid_to,
+       (SELECT count(x.file_name) FROM numbered x
+        WHERE x.user_id = b.user_id AND x.category = b.category AND x.period = b.period) AS files
+FROM began b"""
+
 CLASSIFY_INTERESTS_SQL = "WITH" + _INTEREST_CTE + f""",
 files AS (SELECT DISTINCT user_id, file_name FROM interest_labels),
 latest AS (
@@ -250,6 +272,45 @@ def classify_interests(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFA
     return commit_state(spark, base_dir, "user_interests", merged)
 
 
+def demographic_label_history(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """From when to when each user had each demographic label, which the state itself overwrites."""
+    t = Tables(spark, base_dir)
+    return state.label_periods(t.user_demographics, coded_demographic_labels(t.coded_extract, t.variable_dictionary))
+
+
+#: How delivered files spell the headers of the two times.
+DELIVERED_HEADERS = {"Created.timestamp": "created_at", "Last.Update": "last_update"}
+
+
+def label_files(spark: SparkSession, base_dir: str, folder: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Label users from all delivered extract files in ``folder`` and merge the labels into both states.
+
+    Each file's columns are found by its header; of tied demographic scores the column that comes first there wins. A
+    file without one of the interests to keep fails the job. Both states are written as new versions; all their rows
+    are returned, tagged by ``kind``.
+    """
+    t = Tables(spark, base_dir)
+    interests = keep_codes(t.interest_keep_list)
+    codes = {r["variable"] for r in t.variable_dictionary.select("variable").collect()}
+    frames = files.read_extracts_by_header(
+        spark, folder, files.coded_schema(sorted(codes.union(interests))), ["user_id", *interests],
+        glob=f"{cfg.file_prefix}_*.csv", header_names=DELIVERED_HEADERS)
+
+    def merged(name: str, merge, label) -> DataFrame:
+        labels = [label(nan_to_null(frame)) for frame in frames]  # one table for each header
+        before = getattr(t, name)
+        after = merge(before, reduce(DataFrame.unionByName, labels)) if labels else before
+        return commit_state(spark, base_dir, f"{name}_from_files", after)
+
+    dictionary = t.variable_dictionary
+    demographics = merged("user_demographics", state.merge_demographics,
+                          lambda frame: classify.demographic_labels(frame, dictionary))
+    kept = merged("user_interests", state.merge_interests,
+                  lambda frame: classify.interest_labels(frame, dictionary, interests, cfg.interest_threshold))
+    return (demographics.withColumn("kind", F.lit("demographic")).unionByName(kept.withColumn("kind", F.lit("interest")))
+            .select("kind", "user_id", "category", "subcategory"))
+
+
 def replace_interests_all_batch_users(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Interest merge that also clears stale rows: every user present in a file
     gets exactly the labels of the latest file they appear in."""

@@ -1,5 +1,6 @@
 """The hand-worked dataset end to end: identities, extract, labels, delivery."""
 
+import os
 import tempfile
 
 import pytest
@@ -50,7 +51,7 @@ def test_daily_run_labels(spark, base):
 
 def test_delivery_file_is_quoted_and_ordered(spark, base):
     out = delivery.package(spark, base, golden.CONFIG)
-    text = spark.read.text(out["data"] + "/*/*.csv", wholetext=True).collect()
+    text = spark.read.text(out["data"] + "/*.csv", wholetext=True).collect()
     assert len(text) == 1
     lines = text[0]["value"].split("\n")
     assert lines[-1] == ""
@@ -83,19 +84,29 @@ def test_encryption_round_trip(spark, base, tmp_path):
     plain = enc.select("file_name", "line_no",
                        F.aes_decrypt("payload", F.lit(key), F.lit("CBC")).cast("string").alias("line"))
     rows = sorted(plain.collect(), key=lambda r: r.line_no)
-    text = spark.read.text(out["data"] + "/*/*.csv", wholetext=True).first()["value"]
+    text = spark.read.text(out["data"] + "/*.csv", wholetext=True).first()["value"]
     assert [r.line for r in rows] == text.split("\n")[:-1]
     assert {r.file_name for r in rows} == {"AUDX_20240102000000_20240102235959.enc"}
     again = delivery.encrypt_delivery(spark, out["data"], keys, "k").orderBy("line_no").collect()
     assert [r.payload for r in again] != [r.payload for r in sorted(enc.collect(), key=lambda r: r.line_no)]
 
 
-def test_wide_shard_files(spark, base):
+def test_files_have_their_own_names(spark, base):
     out = delivery.package(spark, base, golden.CONFIG)
+    folder = out["folder"].removeprefix("file:")
+    assert os.listdir(f"{folder}/data") and all(os.path.isfile(f"{folder}/data/{f}") for f in os.listdir(f"{folder}/data"))
+    names = {f for f in os.listdir(folder) + os.listdir(f"{folder}/data") if not f.startswith(".")}
+    assert names == {"data", "AUDX_20240102_000000_001.txt", "AUDX_20240102000000_20240102235959.csv"}
+    with open(f"{folder}/AUDX_20240102_000000_001.txt") as manifest:
+        assert manifest.read().startswith("AUDX_20240102000000_20240102235959.enc;5\n")
+
+
+def test_wide_shard_files(spark, base):
+    out = delivery.package(spark, base, golden.CONFIG, write_wide_shards=True)
     folder = out["folder"] + "/shards"
     df = spark.read.option("header", True).csv(folder)
     assert df.columns[:len(golden.LAYOUT)] == golden.LAYOUT
-    assert {r.shard_file for r in df.select("shard_file").distinct().collect()} == {
+    assert {r.file_name for r in df.select("_metadata.file_name").distinct().collect()} == {
         "audx-profile-20240102000000-20240102235959.csv"}
     assert [r.profile_id for r in df.collect()] == ["p1", "p3", "p4", "p9"]
 
