@@ -15,8 +15,7 @@ texts are first compared with their neighbours in an arbitrary order under each
 true groups. Only texts that are still apart, though they share a signature, are then compared with each other.
 
 - NULL and empty texts have no token and are linked with nothing.
-- Texts with equal sets are linked. Rows that repeat a ``doc_id`` are grouped each by its own text; when one of them
-  is dropped as a near duplicate, all are.
+- Texts with equal sets are linked. Rows that repeat a ``doc_id`` are grouped each by its own text.
 - A NULL ``doc_id`` gets a NULL ``component_id``.
 """
 
@@ -261,12 +260,33 @@ def _stack(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BINS)
 
 
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each cell (``signature``, ``low``, ``high``) together, from rows that are sorted by these."""
+    kept: list[pa.RecordBatch] = []
+
+    def whole() -> pa.RecordBatch:
+        return pa.Table.from_batches(kept).combine_chunks().to_batches()[0]
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([c.to_numpy() for c in batch.columns[:3]])
+        heads = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist(), batch.num_rows]
+        for i, j in zip(heads[:-1], heads[1:]):
+            if kept and any(kept[0].column(k)[0].as_py() != keys[k, i] for k in range(3)):
+                yield whole()
+                kept = []
+            kept.append(batch.slice(i, j - i))
+    if kept:
+        yield whole()
+
+
 def _still_apart(placed: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a signature, aren't connected yet, and may be linked by their sizes and profiles.
+    """Sets that may be linked, by size and profile, with one of another component under the same signature.
 
     ``placed`` has ``signature``, ``members`` (how many sets share it), ``set_id``, ``root``, ``n_shingles`` and
     ``profile``. The sets under a signature are split into blocks of about ``BLOCK``, and each two blocks are compared
-    in one step of one task, so no task holds a whole large group and no pair is written that can't be a link.
+    in one cell, so no task holds a whole large group. A set is given once for each cell where it may be linked.
     """
     blocks = F.floor(F.col("members") / BLOCK + 1).cast("int")
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
@@ -275,37 +295,60 @@ def _still_apart(placed: DataFrame, percent: int) -> DataFrame:
              .select("signature", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"),
                      "block", "set_id", "root", "n_shingles", "profile"))
 
-    def pairs(cell: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        low, high, block, sets, root, size, profile = cell
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        found = []
-        for at in range(0, len(left), 16):
-            i, j = (x.ravel() for x in np.meshgrid(left[at:at + 16], right, indexing="ij"))
-            may = (root[i] != root[j]) & (100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j]))
-            i, j = i[may & ((low != high)[0] | (i < j))], j[may & ((low != high)[0] | (i < j))]
-            may = _bound(profile[i], profile[j], size[i] + size[j], percent)
-            found.append((sets[i[may]], sets[j[may]]))
-        a, b = (np.concatenate([f[k] for f in found] or [np.empty(0, np.int64)]) for k in (0, 1))
-        return np.minimum(a, b), np.maximum(a, b)
-
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[np.ndarray] | None = None
-        for batch in batches:
-            rows = [*(c.to_numpy() for c in batch.columns[:-1]), _stack(batch.columns[-1])]
-            rows = rows if kept is None else [np.concatenate(x) for x in zip(kept, rows, strict=True)]
-            keys = np.stack(rows[:3])
-            heads = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(0)]))
-            for i, j in zip(heads[:-1], heads[1:]):
-                yield table(*pairs([x[i:j] for x in rows[1:]]))
-            kept = [x[heads[-1]:] for x in rows]
-        if kept is not None:
-            yield table(*pairs(kept[1:]))
+        for cell in _cells(batches):
+            _, low, high, block, _, root, size = (c.to_numpy() for c in cell.columns[:-1])
+            profile = _stack(cell.column(7))
+            left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+            likely = np.zeros(len(block), bool)
+            for at in range(0, len(left), 16):
+                i, j = (x.ravel() for x in np.meshgrid(left[at:at + 16], right, indexing="ij"))
+                may = (root[i] != root[j]) & (100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j]))
+                i, j = i[may], j[may]
+                may = _bound(profile[i], profile[j], size[i] + size[j], percent)
+                likely[i[may]] = likely[j[may]] = True
+            yield cell.select(range(6)).filter(pa.array(likely))
+
+    return (cells.repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high")
+            .mapInArrow(walk, "signature long, low int, high int, block int, set_id long, root long"))
+
+
+def _connect(likely: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
+    """Links (``a``, ``b``) between the sets of each cell, as few as connect all that are linked there.
+
+    Sets are verified on all their tokens, but only while nothing else connects them, so a group of copies gives no
+    more links than it has members.
+    """
+    def compare(cell: pa.RecordBatch) -> list[tuple[int, int]]:
+        low, high, block, ids, root = (c.to_numpy() for c in cell.columns[1:6])
+        parts = [(token_sets(data, offsets, how.words)) for _, _, data, offsets in steps(cell.column(6))]
+        tokens = [p.tokens[a:b] for p in parts for a, b in zip(p.first[:-1], p.first[1:])]
+        # Another text under a repeated doc_id is none of the set's.
+        true = np.concatenate([p.ids for p in parts]) == ids
+        profile, size = np.concatenate([profiles(p) for p in parts]), np.array([len(t) for t in tokens])
+        root, found = root.copy(), []
+        right = np.flatnonzero((block == high) & true)
+        for i in np.flatnonzero((block == low) & true):
+            may = right[(root[right] != root[i]) & ((low[0] != high[0]) | (right > i))]
+            may = may[100 * np.minimum(size[i], size[may]) >= how.percent * np.maximum(size[i], size[may])]
+            may = may[_bound(profile[i][None], profile[may], size[i] + size[may], how.percent)]
+            for j in may:
+                if root[i] != root[j]:
+                    at = np.minimum(np.searchsorted(tokens[i], tokens[j]), size[i] - 1)
+                    both = int((tokens[i][at] == tokens[j]).sum())
+                    if 100 * both >= how.percent * (size[i] + size[j] - both):
+                        found.append((ids[i], ids[j]))
+                        root[root == root[j]] = root[i]
+        return found
 
-    def table(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _cells(batches):
+            links = np.array(compare(cell), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
 
-    return (cells.repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high", "block", "set_id")
-            .mapInArrow(walk, "a long, b long").distinct())
+    return (likely.join(texts, "set_id").select("signature", "low", "high", "block", "set_id", "root", "text")
+            .repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high")
+            .mapInArrow(walk, "a long, b long"))
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
@@ -358,14 +401,12 @@ def group(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
                                .join(involved, F.col("set_id") == F.col("a"), "left_semi")
                                .select("set_id", "doc_id", "n_shingles", "profile"))
 
-        def verified(likely: DataFrame) -> DataFrame:
-            likely = scratch.keep(likely)
-            ends = likely.select("a").union(likely.select("b")).distinct()
-            needed = holders.join(ends, holders.set_id == ends.a, "left_semi").select("set_id", F.col("doc_id").alias("holder"))
-            texts = scratch.keep(docs.join(needed, docs.doc_id == needed.holder).select("set_id", "text"))
-            return scratch.keep(_verify(likely, texts, how))
+        def texts_of(sets: DataFrame) -> DataFrame:
+            needed = holders.join(sets.distinct(), "set_id", "left_semi").select("set_id", F.col("doc_id").alias("holder"))
+            return scratch.keep(docs.join(needed, docs.doc_id == needed.holder).select("set_id", "text"))
 
-        links = verified(_may_match(near, holders, how.percent))
+        near = scratch.keep(_may_match(near, holders, how.percent))
+        links = scratch.keep(_verify(near, texts_of(near.select(F.col("a").alias("set_id")).union(near.select("b"))), how))
         joined = connected_components(links, scratch)
 
         # Under each signature, only sets that are not connected yet are left to compare.
@@ -375,8 +416,9 @@ def group(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
                                                 F.count("*").alias("members")).where("least < most")
         placed = (placed.join(apart.select("signature", "members"), "signature")
                   .join(holders.select("set_id", "n_shingles", "profile"), "set_id"))
-        rest = _still_apart(placed, how.percent).join(near, ["a", "b"], "left_anti")
-        joined = connected_components(links.union(verified(rest)), scratch)
+        likely = scratch.keep(_still_apart(placed, how.percent))
+        more = scratch.keep(_connect(likely, texts_of(likely.select("set_id")), how))
+        joined = connected_components(links.union(more), scratch)
 
         rooted = least.join(joined, least.set_id == joined.node, "left").select(
             "set_id", "least", F.coalesce("root", "set_id").alias("root"))
@@ -392,7 +434,17 @@ def link_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
-    """``docs`` without the documents of each group but that of the smallest id."""
-    grouped = group(docs, how)
-    losers = grouped.where("component_id <> doc_id").select(F.col("doc_id").alias("loser")).distinct()
-    return docs.join(losers, docs["doc_id"] == losers["loser"], "left_anti")
+    """``docs`` without the rows of each group but one, that of the smallest ``doc_id``; a NULL one comes last.
+
+    Each row counts for itself, also if its ``doc_id`` is repeated or NULL.
+    """
+    names = [F.col(f"`{c}`") for c in docs.columns]
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"))
+    rows = Scratch(docs.sparkSession).keep(docs.select(
+        F.struct(*names).alias("row"), F.monotonically_increasing_id().alias("key"), order.alias("order"), "text"))
+    grouped = group(rows.select(F.col("key").alias("doc_id"), "text"), how).select(F.col("doc_id").alias("key"), "component_id")
+    crowded = grouped.groupBy("component_id").count().where("count > 1").select("component_id")
+    members = grouped.join(crowded, "component_id").join(rows.select("key", "order"), "key")
+    first = members.groupBy("component_id").agg(F.min(F.struct("order", "key")).alias("first"))
+    losers = members.join(first, "component_id").where("key <> first.key").select("key")
+    return rows.join(losers, "key", "left_anti").select("row.*")

@@ -75,6 +75,31 @@ def test_linked_sets_share_a_signature():
             assert set(found[owner == 0].tolist()) & set(found[owner == 1].tolist()), (len(a), len(b))
 
 
+def test_few_links_for_a_large_group_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "FREQUENT_TEXTS", 8)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 1000)
+    written, connect = [], jaccard_join._connect
+
+    def counted(*args):
+        links = connect(*args)
+        written.append(links.count())
+        return links
+
+    monkeypatch.setattr(jaccard_join, "_connect", counted)
+    data = [(i, t, "en", "x", 0) for i, t in enumerate(variants(9, corpus.prose(500, 150), 300, 7))]
+    got = {tuple(r) for r in jaccard_join.group(corpus.frame(spark, data)).collect()}
+    assert got == plain_groups(data, Similarity())
+    assert written[0] < 20 * len(data)
+
+
+def test_repeated_and_missing_ids_are_rows_of_their_own(spark):
+    one, other = corpus.prose(1, 40), corpus.prose(2, 40)
+    data = [(1, one, "en", "a", 0), (1, other, "en", "b", 0), (2, one, "en", "c", 0), (None, other, "en", "d", 0),
+            (None, "unlike all others", "en", "e", 0), (None, one, "en", "f", 0)]
+    kept = jaccard_join.drop_near_duplicates(corpus.frame(spark, data)).collect()
+    assert sorted(r.source for r in kept) == ["a", "b", "e"]
+
+
 def test_one_of_each_group_stays(spark):
     docs = corpus.frame(spark).selectExpr("*", "5 AS loser", "6 AS set_id")
     kept = jaccard_join.drop_near_duplicates(docs)
