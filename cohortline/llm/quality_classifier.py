@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.llm.texts import steps, with_columns
+from cohortline.llm.texts import aside, steps, with_columns
 from cohortline.sources.tables import read_table
 
 CHUNK = 512
@@ -198,9 +198,12 @@ def classify_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score at least ``THRESHOLD``, with their own columns."""
-    network = fit(docs, labels.where(~held_out(F.col("doc_id"))))
-    names = [F.col(f"`{c}`") for c in docs.columns]
-    return score(docs.select(F.struct(*names).alias("row"), "text"), network).where(
-        F.col("score") >= THRESHOLD).select("row.*")
+def drop_low_quality(docs: DataFrame, examples: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score at least ``THRESHOLD``, with their own columns.
+
+    The network learns from the labelled rows of ``examples``, which should hold bad texts too, also where ``docs`` have
+    been cleaned before.
+    """
+    network = fit(examples, labels.where(~held_out(F.col("doc_id"))))
+    rows, columns = aside(docs)
+    return score(rows, network).where(F.col("score") >= THRESHOLD).select(*columns)

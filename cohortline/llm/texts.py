@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -211,3 +211,13 @@ def with_columns(docs: DataFrame, column: str, added: str, compute) -> DataFrame
                 yield pa.RecordBatch.from_arrays([*part.columns, *arrays], names=[f.name for f in schema])
 
     return kept.mapInArrow(apply, schema)
+
+
+def aside(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with all columns but ``text`` put aside in ``row``, and expressions that give the columns back.
+
+    So further columns can be computed under any name, and the text is carried once.
+    """
+    others = [c for c in docs.columns if c.lower() != "text"]
+    back = [F.col("row").getField(c).alias(c) if c in others else F.col("text").alias(c) for c in docs.columns]
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), "text"), back

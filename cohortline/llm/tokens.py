@@ -106,10 +106,14 @@ class Encoder(dict):
             first, *parts = PART.split(text) if RUN.search(text) else text.split(" ")
             out.append(self.encode_part(first) + b"".join(map(self.__getitem__, parts)))
             if self.size > self.MAX_BYTES:
-                self.clear()
-                self.size = 0
+                self.forget()
         return out
 
+    def forget(self) -> None:
+        """Free the memory of all remembered parts."""
+        self.clear()
+        self.size = 0
+
 
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> Encoder:

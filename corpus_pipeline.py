@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns a table that the next one reads. All but the last return
 documents with their own columns; the last returns where each piece of a document lies in the packed sequences.
+
+- NULL and empty texts are rejected by the rules, as are all of fewer than 50 words.
+- Repeated rows are near duplicates of each other: one stays. A NULL ``doc_id`` is kept like any other.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ def reject_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def reject_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return quality_classifier.drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
+    # What the rules kept holds hardly any bad text to learn from, so the network is trained on the whole table.
+    return quality_classifier.drop_low_quality(docs, read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,9 +25,9 @@ def test_every_row_gets_a_score_and_clashing_columns_stay_apart(spark):
     docs = corpus.frame(spark).selectExpr("*", "'a' AS score", "'b' AS label", "'c' AS labelled", "'d' AS chunks")
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert {r.score for r in qc.score(docs, qc.fit(docs, none)).collect()} == {0.5}
-    kept = qc.drop_low_quality(docs, none)
+    kept = qc.drop_low_quality(docs, docs, none)
     assert kept.columns == docs.columns and kept.count() == len(corpus.rows())
-    assert qc.drop_low_quality(corpus.frame(spark, []), none).collect() == []
+    assert qc.drop_low_quality(corpus.frame(spark, []), corpus.frame(spark, []), none).collect() == []
 
 
 def test_chunks_cover_the_whole_text():
