@@ -281,39 +281,53 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield whole()
 
 
-def _still_apart(placed: DataFrame, percent: int) -> DataFrame:
-    """Sets that may be linked, by size and profile, with one of another component under the same signature.
+def _deal(placed: DataFrame) -> DataFrame:
+    """The rows of each ``signature``, split into blocks of about ``BLOCK``, with each two blocks in one cell.
 
-    ``placed`` has ``signature``, ``members`` (how many sets share it), ``set_id``, ``root``, ``n_shingles`` and
-    ``profile``. The sets under a signature are split into blocks of about ``BLOCK``, and each two blocks are compared
-    in one cell, so no task holds a whole large group. A set is given once for each cell where it may be linked.
+    ``members`` says how many rows share the signature. No cell holds a whole large group.
     """
     blocks = F.floor(F.col("members") / BLOCK + 1).cast("int")
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    cells = (placed.withColumn("blocks", blocks).withColumn("block", block)
-             .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("signature", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"),
-                     "block", "set_id", "root", "n_shingles", "profile"))
+    return (placed.withColumn("blocks", blocks).withColumn("block", block)
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("low", F.least("block", "partner")).withColumn("high", F.greatest("block", "partner")))
+
+
+def _by_cell(dealt: DataFrame, *columns: str) -> DataFrame:
+    return (dealt.select("signature", "low", "high", "block", "set_id", "root", *columns)
+            .repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high"))
+
+
+def _likely(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) that connect all sets of a signature that may be linked, by size and profile, though they
+    are of different components (``root``) so far. There are fewer of them than sets in a cell."""
+    def chain(cell: pa.RecordBatch) -> list[tuple[int, int]]:
+        low, high, block, ids, root, size = (c.to_numpy() for c in cell.columns[1:7])
+        profile, joined, found = _stack(cell.column(7)), np.arange(len(ids)), []
+        right = np.flatnonzero(block == high)
+        for i in np.flatnonzero(block == low):
+            may = right[(root[right] != root[i]) & (joined[right] != joined[i])]
+            may = may[100 * np.minimum(size[i], size[may]) >= percent * np.maximum(size[i], size[may])]
+            may = may[_bound(profile[i][None], profile[may], size[i] + size[may], percent)]
+            for j in may:
+                if joined[i] != joined[j]:
+                    found.append((ids[i], ids[j]))
+                    joined[joined == joined[j]] = joined[i]
+        return found
+
+    return _by_cell(_deal(placed), "n_shingles", "profile").mapInArrow(_links_of_cells(chain), "a long, b long")
+
 
+def _links_of_cells(find_links):
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _cells(batches):
-            _, low, high, block, _, root, size = (c.to_numpy() for c in cell.columns[:-1])
-            profile = _stack(cell.column(7))
-            left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-            likely = np.zeros(len(block), bool)
-            for at in range(0, len(left), 16):
-                i, j = (x.ravel() for x in np.meshgrid(left[at:at + 16], right, indexing="ij"))
-                may = (root[i] != root[j]) & (100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j]))
-                i, j = i[may], j[may]
-                may = _bound(profile[i], profile[j], size[i] + size[j], percent)
-                likely[i[may]] = likely[j[may]] = True
-            yield cell.select(range(6)).filter(pa.array(likely))
-
-    return (cells.repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high")
-            .mapInArrow(walk, "signature long, low int, high int, block int, set_id long, root long"))
-
-
-def _connect(likely: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
+            links = np.array(find_links(cell), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
+
+    return walk
+
+
+def _connect(placed: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
     """Links (``a``, ``b``) between the sets of each cell, as few as connect all that are linked there.
 
     Sets are verified on all their tokens, but only while nothing else connects them, so a group of copies gives no
@@ -341,14 +355,7 @@ def _connect(likely: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
                         root[root == root[j]] = root[i]
         return found
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell in _cells(batches):
-            links = np.array(compare(cell), np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
-
-    return (likely.join(texts, "set_id").select("signature", "low", "high", "block", "set_id", "root", "text")
-            .repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high")
-            .mapInArrow(walk, "a long, b long"))
+    return _by_cell(_deal(placed).join(texts, "set_id"), "text").mapInArrow(_links_of_cells(compare), "a long, b long")
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
@@ -416,8 +423,14 @@ def group(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
                                                 F.count("*").alias("members")).where("least < most")
         placed = (placed.join(apart.select("signature", "members"), "signature")
                   .join(holders.select("set_id", "n_shingles", "profile"), "set_id"))
-        likely = scratch.keep(_still_apart(placed, how.percent))
-        more = scratch.keep(_connect(likely, texts_of(likely.select("set_id")), how))
+        # A set may meet the same others under many signatures, so its text is compared once within all that it may
+        # be linked with, directly or through others.
+        likely = connected_components(scratch.keep(_likely(placed, how.percent)), scratch)
+        crowds = likely.join(likely.groupBy("root").agg(F.count("*").alias("members")), "root").select(
+            F.col("root").alias("signature"), "members", F.col("node").alias("set_id"))
+        crowds = scratch.keep(crowds.join(joined, crowds.set_id == joined.node, "left").select(
+            "signature", "members", "set_id", F.coalesce("root", "set_id").alias("root")))
+        more = scratch.keep(_connect(crowds, texts_of(crowds.select("set_id")), how))
         joined = connected_components(links.union(more), scratch)
 
         rooted = least.join(joined, least.set_id == joined.node, "left").select(
