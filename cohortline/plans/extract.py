@@ -248,8 +248,8 @@ def indexed_score_snapshot(spark: SparkSession, base_dir: str, cfg: RunConfig =
     """
     import dataclasses
 
-    from cohortline.plans.monitoring import scores_table_path, store_scores
+    from cohortline.plans.monitoring import new_score_store, store_scores
 
-    path = scores_table_path(spark, base_dir)
+    path = new_score_store(spark, base_dir)
     store_scores(Tables(spark, base_dir).scores, path)
     return score_snapshot(spark, base_dir, dataclasses.replace(cfg, score_store=path))

@@ -9,7 +9,7 @@ from cohortline.config import DEFAULT, RunConfig
 from cohortline.functions import attribute_name
 from cohortline.functions.columns import epoch_ms_day
 from cohortline.schemas import SCORES
-from cohortline.session import dataset_tag, use_utc, work_dir
+from cohortline.session import dataset_tag, fresh_dir, use_utc
 from cohortline.sources.store import overwrite_partitions
 from cohortline.sources.tables import Tables
 
@@ -112,8 +112,9 @@ def read_update_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/update_index")
 
 
-def scores_table_path(spark: SparkSession, base_dir: str) -> str:
-    return work_dir(spark, "scores_by_cohort", dataset_tag(base_dir))
+def new_score_store(spark: SparkSession, base_dir: str) -> str:
+    """A folder for this run's store; results that earlier runs returned are read from theirs."""
+    return fresh_dir(spark, "scores_by_cohort", dataset_tag(base_dir))
 
 
 # --- jobs ------------------------------------------------------------------------------
@@ -141,6 +142,6 @@ def approx_score_quantiles(spark: SparkSession, base_dir: str, cfg: RunConfig =
 
 def store_scores_by_cohort(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Load every score row into the cohort-partitioned table and read it back."""
-    path = scores_table_path(spark, base_dir)
+    path = new_score_store(spark, base_dir)
     store_scores(Tables(spark, base_dir).scores, path)
     return read_stored_scores(spark, path)

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from cohortline.plans import monitoring
+from cohortline.plans import extract, monitoring
 from cohortline.sources.store import VersionedTable
 from cohortline.sources.tables import Tables
 from tests.helpers import assert_same_rows, data_dir
@@ -78,3 +78,9 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     assert sorted(tuple(r) for r in state.result().collect()) == [("u1", 1), ("u2", 2)]
     state.apply(1, add)
     assert sorted(tuple(r) for r in state.result().collect()) == [("u1", 2), ("u2", 4)]
+
+
+def test_later_store_leaves_earlier_results_readable(spark, sf0001):
+    first = monitoring.store_scores_by_cohort(spark, sf0001)
+    extract.indexed_score_snapshot(spark, sf0001)
+    assert first.agg(F.count("value")).first()[0] > 0
