@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.llm.texts import Counts, find_words, mix, per_text, shingles, steps
+from cohortline.llm.texts import Counts, aside, find_words, mix, per_text, shingles, steps
 from cohortline.llm.vocabulary import MAX_DISTINCT, most_frequent
 from cohortline.operators.components import connected_components
 from cohortline.sources.scratch import Scratch
@@ -451,13 +451,12 @@ def drop_near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> Dat
 
     Each row counts for itself, also if its ``doc_id`` is repeated or NULL.
     """
-    names = [F.col(f"`{c}`") for c in docs.columns]
-    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"))
-    rows = Scratch(docs.sparkSession).keep(docs.select(
-        F.struct(*names).alias("row"), F.monotonically_increasing_id().alias("key"), order.alias("order"), "text"))
+    rows, columns = aside(docs)
+    order = F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id"))
+    rows = Scratch(docs.sparkSession).keep(rows.withColumn("key", F.monotonically_increasing_id()).withColumn("order", order))
     grouped = group(rows.select(F.col("key").alias("doc_id"), "text"), how).select(F.col("doc_id").alias("key"), "component_id")
     crowded = grouped.groupBy("component_id").count().where("count > 1").select("component_id")
     members = grouped.join(crowded, "component_id").join(rows.select("key", "order"), "key")
     first = members.groupBy("component_id").agg(F.min(F.struct("order", "key")).alias("first"))
     losers = members.join(first, "component_id").where("key <> first.key").select("key")
-    return rows.join(losers, "key", "left_anti").select("row.*")
+    return rows.join(losers, "key", "left_anti").select(*columns)
