@@ -66,7 +66,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 # Version of the layout of the jobs' own tables and stream checkpoints. A
 # stream checkpoint only fits the sink layout it was made with, so a layout
 # change moves everything to new folders instead of resuming old state.
-LAYOUT_VERSION = "layout-2"
+LAYOUT_VERSION = "layout-3"
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:

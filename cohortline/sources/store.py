@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortline.config import RunConfig
 from cohortline.session import checkpoint_root, dataset_tag, work_dir
@@ -80,6 +82,72 @@ class VersionedTable:
         return path
 
 
+class BucketedTable:
+    """A state table cut into buckets by the hash of a key, so that a merge rewrites only those that it changes.
+
+    A version is a list of the buckets' folders, itself a small versioned table. A merge writes new folders first and
+    then makes the list that names them current; all other buckets keep the files that they had. The number of buckets
+    is fixed by a table's first version. Rows with a NULL key share a bucket.
+    """
+
+    COLUMN = "key_bucket"
+
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType, buckets: int = 32):
+        self.spark, self.root, self.key, self.schema = spark, root.rstrip("/"), key, schema
+        self.versions = VersionedTable(spark, f"{self.root}/versions")
+        if self.exists():
+            buckets = self.versions.read().agg(F.max("buckets")).first()[0]
+        self.buckets = buckets
+
+    def exists(self) -> bool:
+        return self.versions.latest() is not None
+
+    def folders(self) -> dict[int, str]:
+        """Where each bucket's rows are; one that never had any has no folder."""
+        rows = self.versions.read().where(F.col("folder").isNotNull()).select("bucket", "folder").collect()
+        return {r["bucket"]: r["folder"] for r in rows}
+
+    def read(self) -> DataFrame:
+        return self._read(self.folders().values())
+
+    def create(self, rows: DataFrame, tag: str = "") -> None:
+        """Write the table's first version."""
+        self._commit(self._write(rows), tag)
+
+    def merge(self, batch: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame], tag: str = "") -> None:
+        """Replace the buckets that ``batch`` has keys of by ``step(their rows, batch)``.
+
+        The step must treat each key by itself, and leave those that the batch lacks as they are.
+        """
+        batch = cut_lineage(batch)  # read for its buckets, then to be merged
+        touched = {r[0] for r in batch.select(self._bucket()).distinct().collect()}
+        before = self.folders()
+        current = self._read(folder for bucket, folder in before.items() if bucket in touched)
+        kept = {bucket: folder for bucket, folder in before.items() if bucket not in touched}
+        self._commit(kept | self._write(step(current, batch)), tag)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int").alias(self.COLUMN)
+
+    def _read(self, folders) -> DataFrame:
+        folders = sorted(folders)
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders \
+            else self.spark.createDataFrame([], self.schema)
+
+    def _write(self, rows: DataFrame) -> dict[int, str]:
+        """Write rows to new folders, one for each bucket that has any."""
+        folder = f"{self.root}/data/{uuid.uuid4().hex}"
+        (rows.select(*self.schema.names, self._bucket()).hint("rebalance", self.COLUMN)
+         .write.partitionBy(self.COLUMN).parquet(folder))
+        written = self.spark.read.schema(T.StructType([T.StructField(self.COLUMN, T.IntegerType())])).parquet(folder)
+        return {r[0]: f"{folder}/{self.COLUMN}={r[0]}" for r in written.distinct().collect()}
+
+    def _commit(self, folders: dict[int, str], tag: str) -> None:
+        entries = [(bucket, folder, self.buckets) for bucket, folder in folders.items()] or [(None, None, self.buckets)]
+        listed = self.spark.createDataFrame(entries, "bucket int, folder string, buckets int")
+        self.versions.commit(listed.coalesce(1), tag)
+
+
 def config_table(spark: SparkSession, name: str, base_dir: str, cfg: RunConfig) -> VersionedTable:
     """The versions of a job's table for one set of source tables and one configuration.
 

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from cohortline.plans import extract, monitoring
-from cohortline.sources.store import VersionedTable
+from cohortline.sources.store import BucketedTable, VersionedTable
 from cohortline.sources.tables import Tables
 from tests.helpers import assert_same_rows, data_dir
 
@@ -67,16 +67,16 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     from cohortline.streaming.runner import BatchState
 
     schema = "user_id string, n long"
-    state = BatchState(spark, str(tmp_path / "state"), lambda: spark.createDataFrame([], schema))
+    state = BatchState(spark, str(tmp_path / "state"), "user_id", spark.createDataFrame([], schema))
     batch = spark.createDataFrame([("u1", 1), ("u2", 2)], schema)
 
-    def add(current):
+    def add(current, batch):
         return current.unionByName(batch).groupBy("user_id").agg(F.sum("n").alias("n"))
 
-    state.apply(0, add)
-    state.apply(0, add)
+    state.apply(0, batch, add)
+    state.apply(0, batch, add)
     assert sorted(tuple(r) for r in state.result().collect()) == [("u1", 1), ("u2", 2)]
-    state.apply(1, add)
+    state.apply(1, batch, add)
     assert sorted(tuple(r) for r in state.result().collect()) == [("u1", 2), ("u2", 4)]
 
 
@@ -84,3 +84,37 @@ def test_later_store_leaves_earlier_results_readable(spark, sf0001):
     first = monitoring.store_scores_by_cohort(spark, sf0001)
     extract.indexed_score_snapshot(spark, sf0001)
     assert first.agg(F.count("value")).first()[0] > 0
+
+
+def test_merge_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    schema = "user_id string, label string"
+    start = spark.createDataFrame([(f"u{i}", "old") for i in range(200)] + [(None, "no user")], schema)
+
+    def put(current, batch):
+        return current.join(batch, "user_id", "left_anti").unionByName(batch)
+
+    table = BucketedTable(spark, str(tmp_path / "state"), "user_id", start.schema, buckets=8)
+    table.create(start)
+    before = table.folders()
+    assert len(before) == 8
+    earlier = table.read()
+    table.merge(spark.createDataFrame([("u7", "new")], schema), put, tag="one user")
+    after = table.folders()
+    assert len([b for b in before if before[b] != after[b]]) == 1
+    want = {(f"u{i}", "new" if i == 7 else "old") for i in range(200)} | {(None, "no user")}
+    assert {tuple(r) for r in table.read().collect()} == want and table.read().count() == 201
+    # A reader of the version before still finds its files.
+    assert earlier.where("label = 'new'").count() == 0 and earlier.count() == 201
+    # The number of buckets stays, whatever a later caller asks for; an empty batch changes nothing.
+    again = BucketedTable(spark, str(tmp_path / "state"), "user_id", start.schema, buckets=3)
+    again.merge(spark.createDataFrame([], schema), put)
+    assert again.buckets == 8 and again.folders() == after
+
+
+def test_bucketed_table_without_rows(spark, tmp_path):
+    empty = spark.createDataFrame([], "user_id string, label string")
+    table = BucketedTable(spark, str(tmp_path / "state"), "user_id", empty.schema)
+    table.create(empty)
+    assert table.read().collect() == []
+    table.merge(spark.createDataFrame([("a", "x")], empty.schema), lambda current, batch: current.unionByName(batch))
+    assert [tuple(r) for r in table.read().collect()] == [("a", "x")]
