@@ -17,6 +17,9 @@ class RunConfig:
     """
 
     run_date: dt.date = dt.date(2024, 6, 16)
+    # First cohort day of a range that ends with the processed cohort, for a
+    # first delivery or a backfill; None: only that cohort.
+    first_cohort: int | None = None
     # Tenant whose profiles and brands are extracted; compared exactly.
     application: str = "shop"
     # Links must be made strictly after this day ...

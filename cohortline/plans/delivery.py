@@ -10,6 +10,9 @@ the previous one.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from cohortline.functions import manifest_file_name
 from cohortline.operators import delivery as ops
 from cohortline.functions.sqltext import ident
 from cohortline.operators.reshape import encode_columns
-from cohortline.plans.extract import SNAPSHOT_CTE, stored_extract
+from cohortline.plans.extract import SNAPSHOT_CTE, VOTES_CTE, layout_columns, stored_extract
 from cohortline.session import dataset_tag, fresh_dir, use_utc, work_dir
 from cohortline.sources import files
 from cohortline.sources.store import VersionedTable
@@ -83,6 +86,31 @@ UNION ALL
 SELECT 'AUDX_PROFILE_HEADER_' || min(window_start) || '_' || max(window_end) || '.enc', 1399
 FROM files HAVING count(*) > 0"""
 
+FIRST_DELIVERY_SQL = ("WITH" + VOTES_CTE + _SHARD_CTE.removeprefix(SNAPSHOT_CTE) + """,
+windows AS (
+  SELECT shard, replace(substr(min(last_update), 1, 10), '-', '') || '000000' AS window_start,
+         replace(replace(replace(max(last_update), '-', ''), ':', ''), ' ', '') AS window_end
+  FROM sharded GROUP BY shard),
+files AS (
+  SELECT shard, 'AUDX_' || window_start || '_' || window_end
+         || CASE WHEN count(*) OVER (PARTITION BY window_start, window_end) > 1
+                 THEN '_' || shard ELSE '' END || '.csv' AS extract_file
+  FROM windows),
+cells AS (
+  SELECT external_key, profile_id, attribute FROM snapshot WHERE value IS NOT NULL AND created_at IS NOT NULL
+  UNION
+  SELECT r.external_key, r.profile_id, l.attribute
+  FROM extract_rows r JOIN labelled l USING (external_key) WHERE l.vote IS NOT NULL),
+created AS (SELECT DISTINCT external_key, profile_id, created_at FROM snapshot)
+SELECT s.external_key, s.profile_id, c.created_at, s.last_update, f.extract_file,
+       (SELECT count(*) FROM cells x JOIN extract_layout l ON l.column_name = x.attribute AND l.position >= 5
+        WHERE x.external_key = s.external_key AND x.profile_id = s.profile_id)::INTEGER AS filled
+FROM sharded s JOIN files f USING (shard) JOIN created c USING (external_key, profile_id)""").replace(
+    "cohort = 20240615", "cohort BETWEEN 20240501 AND 20240623")
+
+#: A first delivery of all customers updated from 1 May to 23 June 2024.
+FIRST_DELIVERY = replace(DEFAULT, run_date=dt.date(2024, 6, 24), first_cohort=20240501)
+
 
 # --- building blocks -------------------------------------------------------------
 
@@ -136,7 +164,8 @@ def write_manifest(manifest_rows: DataFrame, path: str) -> None:
 
 
 def delivery_store(spark: SparkSession, base_dir: str, cfg: RunConfig) -> VersionedTable:
-    return VersionedTable(spark, work_dir(spark, "delivery", dataset_tag(base_dir), f"run={cfg.run_date}"))
+    run = f"run={cfg.run_date}" if cfg.first_cohort is None else f"run={cfg.run_date}-from={cfg.first_cohort}"
+    return VersionedTable(spark, work_dir(spark, "delivery", dataset_tag(base_dir), run))
 
 
 def write_wide_shards_csv(sharded: DataFrame, windows: DataFrame, path: str) -> None:
@@ -153,7 +182,8 @@ def package(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT, write_
     """Write the day's delivery into a fresh folder and make it current.
 
     The raw wide shards are written beside the coded files only if asked for.
-    Returns the folder, its data and manifest paths and the variable codes.
+    Returns the folder, its data and manifest paths, the variable codes, and the wide extract's rows with the
+    ``extract_file`` that holds each.
     """
     use_utc(spark)
     t = Tables(spark, base_dir)
@@ -177,7 +207,8 @@ def package(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT, write_
     write_manifest(rows, manifest_path)
     store.record(version, folder, tag=str(cfg.run_date))
     return {"folder": folder, "data": data_dir, "manifest": manifest_path,
-            "codes": [c for _, c in codes]}
+            "codes": [c for _, c in codes],
+            "rows": sharded.join(windows.select("shard", "extract_file"), "shard")}
 
 
 def encrypt_delivery(spark: SparkSession, data_dir: str, key_table: str, key_id: str) -> DataFrame:
@@ -217,6 +248,18 @@ def package_delivery(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAUL
     return lines.select(parts[0].alias("name"), parts[1].cast("long").alias("record_count"))
 
 
+def first_delivery(spark: SparkSession, base_dir: str, cfg: RunConfig = FIRST_DELIVERY) -> DataFrame:
+    """Deliver every customer updated in a range of days once, at their newest update, as a daily delivery would.
+
+    The whole range is resolved in one plan and becomes one set of files with one manifest. Returns each extract row's
+    keys and times, the file that holds it and how many of the layout's values are ``filled``.
+    """
+    rows = package(spark, base_dir, cfg)["rows"]
+    values = layout_columns(Tables(spark, base_dir).extract_layout)[4:]
+    filled = F.size(F.array_compact(F.array(*[F.col(ident(c)) for c in values])))
+    return rows.select(*KEYS, "created_at", "last_update", "extract_file", filled.alias("filled"))
+
+
 def encode_extract_columns(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """The day's coded extract rows: each extract row renamed to variable codes,
     tagged with the delivery file of its shard."""

@@ -122,11 +122,12 @@ FROM all_candidates c JOIN span s ON c.external_key = s.external_key AND c.updat
 # --- building blocks over DataFrames ---------------------------------------
 
 def day_scores(t: Tables, cfg: RunConfig) -> DataFrame:
-    """The cohort's score rows: one partition of the score store when configured,
-    else the raw table with the cohort filter pushed to its scan."""
-    if cfg.score_store:
-        return ops.filter_cohort(t.spark.read.parquet(f"{cfg.score_store}/scores"), cfg.cohort)
-    return ops.filter_cohort(t.scores, cfg.cohort)
+    """The cohort's score rows, or those of a range of cohorts: only their partitions of the score store
+    when configured, else the raw table with the cohort filter pushed to its scan."""
+    scores = t.spark.read.parquet(f"{cfg.score_store}/scores") if cfg.score_store else t.scores
+    if cfg.first_cohort is None:
+        return ops.filter_cohort(scores, cfg.cohort)
+    return ops.filter_cohort_range(scores, cfg.first_cohort, cfg.cohort)
 
 
 def day_updates(t: Tables, cfg: RunConfig) -> DataFrame:
