@@ -2,10 +2,14 @@
 
 The pieces are held in a double-array trie over their bytes, which finds all pieces that begin at a place in one
 walk. Viterbi's recursion then takes the cut with the largest sum of log scores. Characters that no piece holds
-become the pieces of their UTF-8 bytes. Spaces are written as a marker that begins the word after them, and turn
+become the pieces of their UTF-8 bytes.
+
+The scores of a unigram model are log probabilities. A vocabulary made by merging has only merge ranks, so its pieces'
+probabilities are estimated from the corpus first: Spark counts the distinct words, each is cut once in the best way,
+and the pieces' counts, added up over all tasks, give the scores for the next pass. Spaces are written as a marker that begins the word after them, and turn
 into spaces again in decoding.
 
-- NULL and empty texts have no ids.
+- NULL and empty texts have no ids, and count for nothing in estimating scores.
 - Repeated rows are encoded alike, each for itself.
 - A text that holds the marker character itself is encoded, but the marker comes back as a space.
 """
@@ -24,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from cohortline.sources.scratch import Scratch
 from cohortline.sources.tables import read_table
 
 MARK = "▁"
@@ -31,6 +36,14 @@ WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 #: What an unknown character scores below the lowest piece.
 UNKNOWN_PENALTY = 10.0
+#: Added to each piece's count, so that pieces that the corpus lacks have a score too.
+PRIOR = 0.1
+#: Longer words, in bytes, are cut one by one.
+LONG_WORD = 64
+#: Words that are cut side by side.
+SIDE_BY_SIDE = 4096
+#: Bytes of the character that begins with each byte.
+CHARACTER = np.repeat([1, 2, 3, 4], [0xC0, 0x20, 0x10, 0x10])
 
 
 def build_trie(pieces: dict[bytes, int]) -> tuple[array, array, array]:
@@ -68,7 +81,8 @@ class Model:
 
     MAX_WORDS = 600_000
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, scores: list[float] | None = None):
+        """``scores`` replace those in the model's file."""
         proto = sentencepiece_model_pb2.ModelProto()
         proto.ParseFromString(definition)
         spec = proto.normalizer_spec
@@ -76,8 +90,8 @@ class Model:
             raise ValueError("only models that leave texts as they are, but for a space before them, are supported")
         usable = {p.piece.encode(): i for i, p in enumerate(proto.pieces) if p.type in (NORMAL, USER_DEFINED)}
         self.trie = build_trie(usable)
-        self.scores = [p.score for p in proto.pieces]
-        self.unknown = min((p.score for p in proto.pieces if p.type == NORMAL), default=0.0) - UNKNOWN_PENALTY
+        self.usable = sorted(usable.values())
+        self.set_scores(scores or [p.score for p in proto.pieces])
         self.byte_ids = [0] * 256
         self.texts = [p.piece.encode() if p.type in (NORMAL, USER_DEFINED) else b"" for p in proto.pieces]
         for i, p in enumerate(proto.pieces):
@@ -87,6 +101,69 @@ class Model:
         self.split = not any(MARK in p.piece.lstrip(MARK) for p in proto.pieces)  # no piece runs on into a next word
         self.known: dict[str, bytes] = {}
 
+    def set_scores(self, scores: list[float]) -> None:
+        self.scores = scores
+        self.unknown = min((scores[i] for i in self.usable), default=0.0) - UNKNOWN_PENALTY
+
+    def count_pieces(self, words: list[bytes], times: np.ndarray) -> np.ndarray:
+        """How often each piece occurs in the best cuts of marked words that occur so many ``times``."""
+        total = np.zeros(len(self.scores))
+        lengths = np.array([len(w) for w in words], np.int64)
+        order = np.argsort(lengths, kind="stable")
+        short = int(np.searchsorted(lengths[order], LONG_WORD, "right"))
+        for i in order[short:]:
+            np.add.at(total, np.frombuffer(self.best(words[i].decode()), "<i4"), times[i])
+        trie = [np.frombuffer(part, np.int32) for part in self.trie]
+        for a in range(0, short, SIDE_BY_SIDE):
+            some = order[a:min(a + SIDE_BY_SIDE, short)]
+            self._count_short(trie, b"".join(words[i] for i in some), lengths[some], times[some], total)
+        return total
+
+    def _count_short(self, trie: list[np.ndarray], joined: bytes, length: np.ndarray, times: np.ndarray,
+                     total: np.ndarray) -> None:
+        """The recursion of :meth:`best` for many words side by side: place by place, all words walk the trie."""
+        (base, check, value), scores = trie, np.array(self.scores)
+        n, longest = len(length), int(length.max(initial=0))
+        data = np.zeros((n, longest), np.uint8)
+        data[np.arange(longest) < length[:, None]] = np.frombuffer(joined, np.uint8)
+        score = np.full((n, longest + 1), -np.inf)
+        score[:, 0] = 0
+        start, piece = np.zeros((2, n, longest + 1), np.int32)
+
+        def reach(row: np.ndarray, at: int, end: np.ndarray, found: np.ndarray, gain: np.ndarray) -> None:
+            new = score[row, at] + gain
+            better = new > score[row, end]
+            row, end = row[better], end[better]
+            score[row, end], start[row, end], piece[row, end] = new[better], at, found[better]
+
+        for at in range(longest):
+            begun = np.flatnonzero((score[:, at] > -np.inf) & (length > at))
+            after, single = at + CHARACTER[data[:, at]], np.zeros(n, bool)
+            row, state = begun, np.zeros(len(begun), np.int32)
+            for end in range(at + 1, longest + 1):
+                inside = length[row] >= end
+                row, state = row[inside], state[inside]
+                to = base[state] + data[row, end - 1] + 1
+                there = check[to] == state
+                row, state = row[there], to[there]
+                if not len(row):
+                    break
+                hit = value[state] >= 0
+                ending, found = row[hit], value[state[hit]]
+                single[ending[after[ending] == end]] = True
+                reach(ending, at, np.full(len(ending), end), found, scores[found])
+            lone = begun[~single[begun]]
+            reach(lone, at, after[lone], np.full(len(lone), -1), np.full(len(lone), self.unknown))
+        row, end = np.arange(n), length.copy()
+        while len(row):
+            row, end = row[end > 0], end[end > 0]
+            found = piece[row, end]
+            np.add.at(total, found[found >= 0], times[row[found >= 0]])
+            for i in np.flatnonzero(found < 0):  # characters that no piece holds
+                unknown = data[row[i], start[row[i], end[i]]:end[i]]
+                np.add.at(total, [self.byte_ids[b] for b in unknown], times[row[i]])
+            end = start[row, end]
+
     def best(self, word: str) -> bytes:
         """The ids of a marked word, by Viterbi's recursion, as little-endian 32-bit numbers."""
         data = word.encode()
@@ -145,9 +222,45 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def encode(docs: DataFrame, definition: bytes) -> DataFrame:
-    """``doc_id``, the ``ids`` of the whole text, and ``restored``: whether they decode to the same text."""
-    shared = docs.sparkSession.sparkContext.broadcast(Model(definition))
+def estimate_scores(docs: DataFrame, definition: bytes, passes: int = 2) -> list[float]:
+    """Log probabilities of a model's pieces, from the best cuts of all words of ``docs``.
+
+    The first pass takes a piece to be the rarer the later it stands in the file. Each pass cuts every distinct word
+    once; a count for each piece comes to the driver.
+    """
+    model, spark = Model(definition), docs.sparkSession
+    marked = F.concat(F.lit(MARK), F.replace("text", F.lit(" "), F.lit(MARK)))
+    parts = F.regexp_extract_all(marked, F.lit(f"({MARK}+[^{MARK}]*)"), F.lit(1)) if model.split else F.array(marked)
+    scores = [-float(np.log(i + 1)) for i in range(len(model.scores))]
+    with Scratch(spark) as scratch:
+        words = scratch.keep(docs.where("text <> ''").select(F.explode(parts).alias("word"))
+                             .groupBy("word").agg(F.count("*").alias("n")))
+        for _ in range(passes):
+            model.set_scores(scores)
+            shared = spark.sparkContext.broadcast(model)
+
+            def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+                own, total = shared.value, 0
+                for batch in batches:
+                    total = total + own.count_pieces(batch.column(0).cast(pa.binary()).to_pylist(),
+                                                     batch.column(1).to_numpy())
+                used = np.flatnonzero(total)
+                yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(np.atleast_1d(total)[used], pa.float64())],
+                                                 names=["piece", "n"])
+
+            rows = words.mapInArrow(count, "piece long, n double").groupBy("piece").agg(F.sum("n").alias("n")).toPandas()
+            counts = np.full(len(scores), PRIOR)
+            counts[rows["piece"].to_numpy(int)] += rows["n"].to_numpy()
+            scores = np.log(counts / counts.sum()).tolist()
+    return scores
+
+
+def encode(docs: DataFrame, definition: bytes, scores: list[float] | None = None) -> DataFrame:
+    """``doc_id``, the ``ids`` of the whole text, and ``restored``: whether they decode to the same text.
+
+    Pieces have the scores in the model's file unless others are given.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(Model(definition, scores))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
@@ -180,6 +293,10 @@ def decode(encoded: DataFrame, definition: bytes) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``documents`` as pieces of the model in the folder that the environment variable TOKENIZER_DIR names."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode(read_table(spark, base_dir, "documents"), read_model(path)).withColumn("n_tokens", F.size("ids"))
+    """``documents`` as pieces of the vocabulary in the folder that the environment variable TOKENIZER_DIR names.
+
+    The pieces' scores are estimated from all ``documents``, as the file holds merge ranks.
+    """
+    definition = read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = read_table(spark, base_dir, "documents")
+    return encode(docs, definition, estimate_scores(docs, definition)).withColumn("n_tokens", F.size("ids"))
