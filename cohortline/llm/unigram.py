@@ -102,27 +102,40 @@ class Model:
         self.known: dict[str, bytes] = {}
 
     def set_scores(self, scores: list[float]) -> None:
-        self.scores = scores
+        self.scores, self.score_array = scores, np.array(scores)
         self.unknown = min((scores[i] for i in self.usable), default=0.0) - UNKNOWN_PENALTY
 
-    def count_pieces(self, words: list[bytes], times: np.ndarray) -> np.ndarray:
-        """How often each piece occurs in the best cuts of marked words that occur so many ``times``."""
-        total = np.zeros(len(self.scores))
+    def cut(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The ids of marked words, some words at a time: which ones, their ids end to end, and how many each has."""
         lengths = np.array([len(w) for w in words], np.int64)
         order = np.argsort(lengths, kind="stable")
         short = int(np.searchsorted(lengths[order], LONG_WORD, "right"))
-        for i in order[short:]:
-            np.add.at(total, np.frombuffer(self.best(words[i].decode()), "<i4"), times[i])
-        trie = [np.frombuffer(part, np.int32) for part in self.trie]
+        single = [order[short:]]
         for a in range(0, short, SIDE_BY_SIDE):
             some = order[a:min(a + SIDE_BY_SIDE, short)]
-            self._count_short(trie, b"".join(words[i] for i in some), lengths[some], times[some], total)
+            ids, counts = self._cut_short(b"".join([words[i] for i in some]), lengths[some])
+            strange = np.zeros(len(some), bool)  # with characters that no piece holds
+            strange[np.repeat(np.arange(len(some)), counts)[ids < 0]] = True
+            single.append(some[strange])
+            yield some[~strange], ids[np.repeat(~strange, counts)], counts[~strange]
+        for i in np.concatenate(single):
+            ids = np.frombuffer(self.best(words[i].decode()), "<i4")
+            yield np.array([i]), ids, np.array([len(ids)])
+
+    def count_pieces(self, words: list[bytes], times: np.ndarray) -> np.ndarray:
+        """How often each piece occurs in the best cuts of marked words that occur so many ``times``."""
+        total = np.zeros(len(self.scores))
+        for which, ids, counts in self.cut(words):
+            np.add.at(total, ids, np.repeat(times[which], counts))
         return total
 
-    def _count_short(self, trie: list[np.ndarray], joined: bytes, length: np.ndarray, times: np.ndarray,
-                     total: np.ndarray) -> None:
-        """The recursion of :meth:`best` for many words side by side: place by place, all words walk the trie."""
-        (base, check, value), scores = trie, np.array(self.scores)
+    def _cut_short(self, joined: bytes, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The recursion of :meth:`best` for many words side by side: place by place, all words walk the trie.
+
+        Returns their ids end to end, -1 for an unknown character, and how many each word has.
+        """
+        base, check, value = [np.frombuffer(part, np.int32) for part in self.trie]
+        scores = self.score_array
         n, longest = len(length), int(length.max(initial=0))
         data = np.zeros((n, longest), np.uint8)
         data[np.arange(longest) < length[:, None]] = np.frombuffer(joined, np.uint8)
@@ -154,15 +167,14 @@ class Model:
                 reach(ending, at, np.full(len(ending), end), found, scores[found])
             lone = begun[~single[begun]]
             reach(lone, at, after[lone], np.full(len(lone), -1), np.full(len(lone), self.unknown))
-        row, end = np.arange(n), length.copy()
+        row, end, rows, ids = np.arange(n), length, [], []
         while len(row):
-            row, end = row[end > 0], end[end > 0]
-            found = piece[row, end]
-            np.add.at(total, found[found >= 0], times[row[found >= 0]])
-            for i in np.flatnonzero(found < 0):  # characters that no piece holds
-                unknown = data[row[i], start[row[i], end[i]]:end[i]]
-                np.add.at(total, [self.byte_ids[b] for b in unknown], times[row[i]])
+            rows.append(row)
+            ids.append(piece[row, end])
             end = start[row, end]
+            row, end = row[end > 0], end[end > 0]
+        rows, ids = np.concatenate(rows[::-1]), np.concatenate(ids[::-1])  # the last pieces were found first
+        return ids[np.argsort(rows, kind="stable")].astype("<i4"), np.bincount(rows, minlength=n)
 
     def best(self, word: str) -> bytes:
         """The ids of a marked word, by Viterbi's recursion, as little-endian 32-bit numbers."""
@@ -197,20 +209,25 @@ class Model:
         return array("i", reversed(ids)).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if not text:
-            return b""
-        marked = MARK + text.replace(" ", MARK)
-        out, known = [], self.known
-        for word in WORD.findall(marked) if self.split else [marked]:
-            ids = known.get(word)
-            if ids is None:
-                ids = self.best(word)
-                if len(word) < 100:
-                    if len(known) >= self.MAX_WORDS:
-                        known.clear()
-                    known[word] = ids
-            out.append(ids)
-        return b"".join(out)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text. Words not met before are cut together."""
+        marked = [MARK + t.replace(" ", MARK) if t else "" for t in texts]
+        parts = [WORD.findall(m) if self.split else [m] if m else [] for m in marked]
+        if len(self.known) >= self.MAX_WORDS:
+            self.known.clear()
+        known = self.known
+        new = list({word for words in parts for word in words if word not in known})
+        for which, ids, counts in self.cut([word.encode() for word in new]):
+            data, ends = ids.tobytes(), (4 * np.cumsum(counts)).tolist()
+            for i, a, b in zip(which.tolist(), [0, *ends], ends):
+                known[new[i]] = data[a:b]
+        out = [b"".join(map(known.__getitem__, words)) for words in parts]
+        for word in new:
+            if len(word) >= 100:
+                del known[word]
+        return out
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.texts.__getitem__, ids.tolist())).decode(errors="replace").replace(MARK, " ")
@@ -268,7 +285,7 @@ def encode(docs: DataFrame, definition: bytes, scores: list[float] | None = None
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 texts = [t or "" for t in part.column(1).to_pylist()]
-                ids = [np.frombuffer(own.encode(t), "<i4") for t in texts]
+                ids = [np.frombuffer(i, "<i4") for i in own.encode_all(texts)]
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids))),
