@@ -1,12 +1,14 @@
 """A hidden Markov language model: latent states emit a text's words, and Baum-Welch training finds the states.
 
-Frequent words are symbols of their own. Every other word belongs to one of a fixed number of classes; its
-probability is that of the class times its share of the class, smoothed so that unseen words have one too. The
-model's size is thus bounded, while all words of the corpus count.
+Every word of the corpus has emissions of its own. Those of frequent words are part of the model that tasks hold. All
+other words are dealt into classes: the model knows how often each state emits a class, and a Spark table, which grows
+with the vocabulary, how each word's occurrences are spread over the states. Texts are joined with that table before
+they are scored. Words that were never seen share what smoothing leaves to their class.
 
-A pass of training computes the expected counts of each task's texts, Spark adds them up, and the driver turns the
-sums into the next model. Likelihoods are exact for texts of any length: the texts of a batch are laid end to end,
-cut into stretches whose transition products are computed side by side, and these link the stretches up.
+Each text's words are looked up once and stored as numbers. A pass of training computes the expected counts of each
+task's texts from these, Spark adds them up, and the driver turns the sums into the next model. Likelihoods are exact
+for texts of any length: the texts of a batch are laid end to end, cut into stretches whose transition products are
+computed side by side, and these link the stretches up.
 
 - NULL and empty texts consist of the end token.
 - Repeated rows are scored alike, each for itself; in training each counts.
@@ -17,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,76 +26,95 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.llm.texts import find_words, per_text, steps
-from cohortline.llm.vocabulary import add_rest, count_words, find, most_frequent, rest_of_each
+from cohortline.llm.vocabulary import count_words, find, most_frequent, rest_of_each
 from cohortline.sources.scratch import Scratch
 from cohortline.sources.tables import read_table
 
 CLASSES = 256
 PRIOR = 0.1
+#: How much a word of a class is taken to spread over the states as its class does, relative to its own occurrences.
+LIKE_ITS_CLASS = 0.25
 
 
 @dataclass(frozen=True)
 class Settings:
     states: int = 4
-    #: Words that are symbols of their own, the most frequent ones.
-    own_symbols: int = 1 << 15
     passes: int = 6
     seed: int = 5
 
 
+def class_of(words: np.ndarray) -> np.ndarray:
+    return (words & np.uint64(CLASSES - 1)).astype(np.int64)
+
+
 @dataclass
 class Vocabulary:
-    """Frequent words with their counts and symbols, and what the corpus holds in all."""
+    """Frequent words with their counts, and what the corpus holds in all.
+
+    A symbol is a frequent word's place, a class, or the end token.
+    """
 
     words: np.ndarray
     counts: np.ndarray
-    symbols: np.ndarray  # -1: in a class
-    own: int
-    symbol_share: np.ndarray  # of each symbol in all tokens: own words, classes, end
+    symbol_share: np.ndarray  # of each symbol in all tokens
     class_weight: np.ndarray  # what a word's smoothed count in its class is divided by
     train_tokens: int
     distinct: int
     train_docs: int
 
-    def read(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The words of some texts, where each is among the frequent ones, whether it is, its symbol, and the first
-        word of each text."""
-        found = find_words(data, offsets, fold_case=True)
-        at, there = find(self.words, found.hashes)
-        symbol = np.full(len(at), -1)
-        if len(self.words):
-            symbol[there] = self.symbols[at[there]]
-        in_class = symbol < 0
-        symbol[in_class] = self.own + (found.hashes[in_class] & np.uint64(CLASSES - 1)).astype(np.int64)
-        return found.hashes, at, there, symbol, found.first
-
     @property
     def end(self) -> int:
-        return self.own + CLASSES
+        return len(self.words) + CLASSES
 
-    def with_end(self, symbol: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols with each text's end token, and where texts begin among them."""
-        return np.insert(symbol, first[1:], self.end), first + np.arange(len(first))
 
-
-def read_vocabulary(words: DataFrame, train_docs: int, own_symbols: int) -> Vocabulary:
+def read_vocabulary(words: DataFrame, train_docs: int) -> Vocabulary:
     """From the word counts of the training texts. ``words`` must be stored."""
     frequent = most_frequent(words, [])
     known, n = frequent["part"], frequent["n"]
-    own = np.sort(np.lexsort((known, -n))[:own_symbols])
-    symbols = np.full(len(known), -1)
-    symbols[own] = np.arange(len(own))
     rows = words.groupBy(F.col("part").bitwiseAND(F.lit(CLASSES - 1)).alias("class")).agg(
         F.sum("n").alias("n"), F.count("*").alias("distinct")).toPandas()
     in_class, types = np.zeros((2, CLASSES))
     in_class[rows["class"].to_numpy(int)], types[rows["class"].to_numpy(int)] = rows["n"], rows["distinct"]
     tokens, distinct = int(in_class.sum()) + train_docs, int(types.sum()) + (train_docs > 0)
-    label = (known[own] & np.uint64(CLASSES - 1)).astype(np.int64)
-    in_class -= np.bincount(label, n[own], CLASSES)
-    types -= np.bincount(label, minlength=CLASSES)
-    share = np.concatenate([n[own], in_class, [train_docs]]) + PRIOR
-    return Vocabulary(known, n, symbols, len(own), share / share.sum(), in_class + PRIOR * (types + 1), tokens, distinct,
-                      train_docs)
+    in_class -= np.bincount(class_of(known), n, CLASSES)
+    types -= np.bincount(class_of(known), minlength=CLASSES)
+    share = np.concatenate([n, in_class, [train_docs]]) + PRIOR
+    return Vocabulary(known, n, share / share.sum(), in_class + PRIOR * (types + 1), tokens, distinct, train_docs)
+
+
+def as_symbols(docs: DataFrame, vocabulary) -> DataFrame:
+    """Each text's ``symbols`` (32-bit numbers) with its end token, and the ``rest`` of its words, those in classes.
+
+    ``settled_known`` and ``settled_base`` sum up its frequent words and end token for the unigram score. ``vocabulary``
+    is a broadcast :class:`Vocabulary`.
+    """
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        v: Vocabulary = vocabulary.value
+        log_count = np.log10(np.append(v.counts, 0) + PRIOR)
+        for batch in batches:
+            for i, j, data, offsets in steps(batch.column(1)):
+                found = find_words(data, offsets, fold_case=True)
+                at, there = find(v.words, found.hashes)
+                symbol = np.where(there, at, len(v.words) + class_of(found.hashes))
+                first = found.first + np.arange(len(found.first))
+                every = np.insert(symbol, found.first[1:], v.end).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(i, j - i), pa.array(np.diff(first)),
+                     pa.array(per_text(there, found.first) + (v.train_docs > 0)),
+                     pa.array(per_text(np.where(there, log_count[at], 0), found.first) + np.log10(v.train_docs + PRIOR)),
+                     pa.Array.from_buffers(pa.binary(), j - i, [None, pa.py_buffer((4 * first).astype(np.int32)),
+                                                                pa.py_buffer(every)]),
+                     rest_of_each(found.hashes, ~there, found.first)],
+                    names=["doc_id", "n_tokens", "settled_known", "settled_base", "symbols", "rest"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        look_up, "doc_id long, n_tokens long, settled_known long, settled_base double, symbols binary, rest array<long>")
+
+
+def symbol_steps(symbols: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Runs of texts as ``(first row, end row, symbols, where each text begins among them)``."""
+    for i, j, data, offsets in steps(symbols):
+        yield i, j, data.view(np.int32), offsets // 4
 
 
 @dataclass
@@ -115,151 +135,199 @@ def first_model(vocabulary: Vocabulary, settings: Settings) -> Model:
 
 
 class Stretches:
-    """Texts laid end to end, as rows of equal length that are worked through side by side."""
+    """Texts laid end to end, as rows of equal length that are worked through side by side.
 
-    def __init__(self, model: Model, symbol: np.ndarray, first: np.ndarray):
+    ``factors`` multiply the emissions of the symbols at the places ``at``, by state.
+    """
+
+    def __init__(self, model: Model, symbol: np.ndarray, first: np.ndarray, at: np.ndarray | None = None,
+                 factors: np.ndarray | None = None):
         self.model, self.n = model, len(symbol)
         self.length = max(16, int(np.sqrt(self.n) / 2))
         self.rows = -(-self.n // self.length)
         k, size = len(model.start), self.rows * self.length
         weights = np.ones((size, k))
         weights[:self.n] = model.emit[symbol]
+        if at is not None:
+            weights[at] *= factors
         begins = np.zeros(size, bool)
         begins[first[:-1]] = True
         begins[self.n:] = True
-        self.weights = np.ascontiguousarray(weights.reshape(self.rows, self.length, k).transpose(1, 0, 2))
-        self.begins = np.ascontiguousarray(begins.reshape(self.rows, self.length).T)
+        self.weights = np.ascontiguousarray(weights.reshape(self.rows, self.length, k).transpose(1, 2, 0))
+        self.begins = [np.flatnonzero(new) for new in begins.reshape(self.rows, self.length).T]
         self.linked = self._link()
 
     def _step(self, state: np.ndarray, t: int) -> np.ndarray:
-        """The weights of the states at place ``t`` of each row, given those one place before."""
-        out = state @ self.model.move
+        """The weights of the states (first axis) at place ``t`` of each row (last axis), given those one place before."""
+        out = (self.model.move.T @ state.reshape(len(state), -1)).reshape(state.shape)
         new = self.begins[t]
-        out[new] = state[new].sum(-1, keepdims=True) * self.model.start
-        return out * (self.weights[t] if state.ndim == 2 else self.weights[t][:, None])
+        if len(new):
+            out[..., new] = np.multiply.outer(self.model.start, state[..., new].sum(0))
+        out *= self.weights[t] if state.ndim == 2 else self.weights[t][:, None]
+        return out
 
     def _link(self) -> np.ndarray:
         """Each row's product of transitions."""
-        product = np.tile(np.eye(len(self.model.start)), (self.rows, 1, 1))
+        k = len(self.model.start)
+        product = np.repeat(np.eye(k)[:, :, None], self.rows, 2)
         for t in range(self.length):
             product = self._step(product, t)
             if t % 16 == 15:
-                product /= product.max((1, 2), keepdims=True)
-        return product
+                product /= product.max((0, 1))
+        return product.transpose(2, 1, 0)
 
     def forward(self) -> tuple[np.ndarray, np.ndarray]:
         """State probabilities given the text so far, one place later than ``weights``; and each symbol's log10
         probability relative to its overall share."""
-        k = len(self.model.start)
-        before = np.empty((self.length + 1, self.rows, k))
+        before = np.empty((self.length + 1, len(self.model.start), self.rows))
         state = self.model.start
         for i, product in enumerate(self.linked):
-            before[0, i] = state
+            before[0, :, i] = state
             state = state @ product
             state = state / state.sum()
         scale = np.empty((self.length, self.rows))
         for t in range(self.length):
             out = self._step(before[t], t)
-            scale[t] = out.sum(1)
-            before[t + 1] = out / scale[t][:, None]
+            scale[t] = out.sum(0)
+            np.divide(out, scale[t], out=before[t + 1])
         return before, np.log10(scale).T.reshape(-1)[:self.n]
 
-    def expected(self, symbol: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, moves, and emissions by symbol and state."""
+    def expected(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected starts and moves, and the probability of each state at each symbol."""
         before, _ = self.forward()
         model, k = self.model, len(self.model.start)
-        after = np.empty((self.rows, k))
+        after = np.empty((k, self.rows))
         state = np.ones(k)
         for i in range(self.rows - 1, -1, -1):
-            after[i] = state
+            after[:, i] = state
             state = self.linked[i] @ state
             state = state / state.sum()
-        start, move, share = np.zeros(k), np.zeros((k, k)), np.empty((self.length, self.rows, k))
+        start, move, share = np.zeros(k), np.zeros((k, k)), np.empty((self.length, k, self.rows))
         for t in range(self.length - 1, -1, -1):
-            at = before[t + 1] * after
-            share[t] = at / at.sum(1, keepdims=True)
+            np.multiply(before[t + 1], after, out=share[t])
+            share[t] /= share[t].sum(0)
             ahead, new = self.weights[t] * after, self.begins[t]
-            start += share[t][new & (np.arange(self.rows) * self.length + t < self.n)].sum(0)
-            reach = ahead @ model.move.T
-            total = (before[t] * reach).sum(1)
-            move += model.move * (before[t][~new].T @ (ahead[~new] / total[~new, None]))
-            reach[new] = (ahead[new] @ model.start)[:, None]
-            after = reach / reach.sum(1, keepdims=True)
-        share = share.transpose(1, 0, 2).reshape(-1, k)[:self.n]
-        return start, move, np.stack([np.bincount(symbol, share[:, i], n_symbols) for i in range(k)], 1)
-
-
-def expected_counts(docs: DataFrame, vocabulary, model: Model) -> np.ndarray:
-    """Baum-Welch's expected counts over all texts: by state, for each symbol, then moves from each state, then starts.
-
-    ``vocabulary`` is a broadcast :class:`Vocabulary`.
+            start += share[t][:, new[new * self.length + t < self.n]].sum(1)
+            after = model.move @ ahead
+            each = 1 / (before[t] * after).sum(0)
+            if len(new):
+                each[new] = 0
+                after[:, new] = model.start @ ahead[:, new]
+            move += before[t] @ (ahead * each).T
+            after /= after.sum(0)
+        return start, model.move * move, share.transpose(2, 0, 1).reshape(-1, k)[:self.n]
+
+
+def expected_counts(texts: DataFrame, vocabulary: Vocabulary, model: Model, with_rest: bool = False) -> DataFrame:
+    """Baum-Welch's expected counts over all texts, by state (``state0`` and so on).
+
+    An ``item`` is a symbol, then each state that is moved from, then the start. ``with_rest`` adds those of each word
+    in a class, where ``item`` is the word and ``n``, otherwise 0, its number of occurrences.
     """
-    k, n = len(model.start), len(model.emit)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    k, n, classes = len(model.start), len(model.emit), len(vocabulary.words)
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+    names = [f"state{i}" for i in range(k)]
+
+    def rows(items: np.ndarray, times: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(items), pa.array(times), *(pa.array(c, pa.float64()) for c in counts.T)],
+                                          names=["item", "n", *names])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((n + k + 1, k))
         for batch in batches:
-            for _, _, data, offsets in steps(batch.column(0)):
-                *_, symbol, first = vocabulary.value.read(data, offsets)
-                symbol, first = vocabulary.value.with_end(symbol, first)
-                start, move, emit = Stretches(shared.value, symbol, first).expected(symbol, n)
-                total += np.concatenate([emit, move, start[None]])
+            for i, j, symbol, first in symbol_steps(batch.column(0)):
+                start, move, share = Stretches(shared.value, symbol, first).expected()
+                total[:n] += np.stack([np.bincount(symbol, s, n) for s in share.T], 1)
+                total[n:] += np.concatenate([move, start[None]])
+                if with_rest:
+                    words, of = np.unique(batch.column(1).slice(i, j - i).flatten().to_numpy(), return_inverse=True)
+                    share = share[(symbol >= classes) & (symbol < n - 1)]
+                    yield rows(words, np.bincount(of, minlength=len(words)),
+                               np.stack([np.bincount(of, s, len(words)) for s in share.T], 1))
         used = np.flatnonzero(total.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, i]) for i in range(k))],
-                                         names=["item", *names])
+        yield rows(used, np.zeros(len(used), np.int64), total[used])
 
-    names = [f"state{i}" for i in range(k)]
-    rows = (docs.select("text").mapInArrow(count, ", ".join(["item long", *(f"{c} double" for c in names)]))
-            .groupBy("item").agg(*[F.sum(c).alias(c) for c in names]).toPandas())  # a row for each symbol and state
-    out = np.zeros((n + k + 1, k))
-    out[rows["item"].to_numpy(int)] = rows[names].to_numpy()
-    return out
+    counted = texts.select("symbols", *["rest"] * with_rest).mapInArrow(
+        count, ", ".join(["item long, n long", *(f"{c} double" for c in names)]))
+    return (counted.groupBy("item", (F.col("n") > 0).alias("is_word"))
+            .agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in names]))
 
 
-def next_model(counts: np.ndarray, vocabulary: Vocabulary) -> Model:
-    k, share = counts.shape[1], vocabulary.symbol_share
-    emit, move, start = counts[:-k - 1], counts[-k - 1:-1] + PRIOR, counts[-1] + PRIOR
+def next_model(counts: DataFrame, vocabulary: Vocabulary, k: int) -> Model:
+    """From expected counts; those of words in classes are left out."""
+    rows = counts.where(~F.col("is_word")).toPandas()  # at most a row for each symbol and state
+    share = vocabulary.symbol_share
+    out = np.zeros((len(share) + k + 1, k))
+    out[rows["item"].to_numpy(int)] = rows[[f"state{i}" for i in range(k)]].to_numpy()
+    emit, move, start = out[:-k - 1], out[-k - 1:-1] + PRIOR, out[-1] + PRIOR
     emit = (emit + share[:, None]) / (emit.sum(0) + 1)
     return Model(start / start.sum(), move / move.sum(1, keepdims=True), emit / share[:, None])
 
 
-def score(docs: DataFrame, words: DataFrame, vocabulary, model: Model) -> DataFrame:
-    """Each document's token counts, its unigram score and its exact log10 probability under the model."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def train(texts: DataFrame, vocabulary: Vocabulary, settings: Settings, scratch: Scratch) -> tuple[Model, DataFrame]:
+    """The model, and every word in a class (``part``) with its frequency ``n`` and expected counts by state."""
+    model = first_model(vocabulary, settings)
+    for left in range(settings.passes - 1, -1, -1):
+        counts = expected_counts(texts, vocabulary, model, with_rest=left == 0)
+        counts = counts if left else scratch.keep(counts)
+        model = next_model(counts, vocabulary, settings.states)
+    return model, counts.where("is_word").drop("is_word").withColumnRenamed("item", "part")
 
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def class_spread(words: DataFrame, vocabulary: Vocabulary, k: int) -> np.ndarray:
+    """By class and state, the expected counts of the class's words relative to its weight."""
+    rows = words.groupBy(F.col("part").bitwiseAND(F.lit(CLASSES - 1)).alias("class")).agg(
+        *[F.sum(f"state{i}").alias(f"state{i}") for i in range(k)]).toPandas()
+    out = np.zeros((CLASSES, k))
+    out[rows["class"].to_numpy(int)] = rows.drop(columns="class").to_numpy()
+    return out / vocabulary.class_weight[:, None]
+
+
+def score(texts: DataFrame, words: DataFrame, vocabulary, model: Model) -> DataFrame:
+    """Each document's token counts, its unigram score and its exact log10 probability under the model.
+
+    ``texts`` come from :func:`as_symbols`, stored and with a unique ``row``; ``words`` from :func:`train`.
+    """
+    k, v = len(model.start), vocabulary.value
+    shared = texts.sparkSession.sparkContext.broadcast((model, class_spread(words, v, k)))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v: Vocabulary = vocabulary.value
-        log_count = np.log10(np.append(v.counts, 0) + PRIOR)
+        model, spread = shared.value
+        log_share = np.log10(v.symbol_share)
         for batch in batches:
-            for i, j, data, offsets in steps(batch.column(1)):
-                found, at, there, symbol, first = v.read(data, offsets)
-                base = np.where(there, log_count[at], 0)
-                in_class = symbol >= v.own
-                share = np.zeros(len(symbol))
-                share[in_class] = base[in_class] - np.log10(v.class_weight[symbol[in_class] - v.own])
-                every, begin = v.with_end(symbol, first)
-                _, relative = Stretches(shared.value, every, begin).forward()
-                relative += np.log10(v.symbol_share[every])
+            for i, j, symbol, first in symbol_steps(batch.column(4)):
+                part = batch.slice(i, j - i)
+                rest, seen = part.column(5).flatten().to_numpy(), part.column(6).flatten()
+                known, once = np.unique(seen.field(0).to_numpy(), return_index=True)
+                table = np.stack([seen.field(c).to_numpy()[once] for c in range(1, k + 2)], 1).astype(float)
+                at, there = find(known, rest)
+                n, by_state = np.zeros(len(rest)), np.zeros((len(rest), k))
+                n[there], by_state[there] = table[at[there], 0], table[at[there], 1:]
+                places = np.flatnonzero((symbol >= len(v.words)) & (symbol < v.end))
+                label = symbol[places] - len(v.words)
+                factors = (by_state / (n + PRIOR)[:, None] + LIKE_ITS_CLASS) / (spread[label] + LIKE_ITS_CLASS)
+                _, logs = Stretches(model, symbol, first, places, factors).forward()
+                logs += log_share[symbol]
+                logs[places] += np.log10((n + PRIOR) / v.class_weight[label])
+                base, in_text = np.zeros((2, len(symbol)))
+                base[places], in_text[places] = np.log10(n + PRIOR), there
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(i, j - i), pa.array(np.diff(begin)),
-                     pa.array(per_text(there, first) + (v.train_docs > 0)),
-                     pa.array(per_text(base, first) + np.log10(v.train_docs + PRIOR)),
-                     pa.array(per_text(relative, begin) + per_text(share, first)), rest_of_each(found, ~there, first)],
-                    names=["doc_id", "n_tokens", "settled_known", "settled_base", "settled_score", "rest"])
-
-    scratch, v = Scratch(docs.sparkSession), vocabulary.value
-    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        settle, "doc_id long, n_tokens long, settled_known long, settled_base double, settled_score double, "
-                "rest array<long>")
-    rows = scratch.keep(rows.withColumn("row", F.monotonically_increasing_id()))
+                    [part.column(0), part.column(1),
+                     pa.array(part.column(2).to_numpy() + per_text(in_text, first).astype(np.int64)),
+                     pa.array(part.column(3).to_numpy() + per_text(base, first)), pa.array(per_text(logs, first))],
+                    names=["doc_id", "n_tokens", "n_known", "base", "score"])
+
+    wanted = texts.select("row", F.explode(F.array_distinct("rest")).alias("part"))
+    seen = wanted.join(words, "part").groupBy("row").agg(F.collect_list(F.struct(
+        "part", "n", *[F.col(f"state{i}").cast("float") for i in range(k)])).alias("seen"))
+    rows = texts.join(seen, "row", "left").select(
+        "doc_id", "n_tokens", "settled_known", "settled_base", "symbols", "rest", "seen")
     each = float(np.log10(v.train_tokens + PRIOR * (v.distinct + 1)))
-    return add_rest(rows, words, {"known": F.col("n").isNotNull().cast("long"),
-                                  "logs": F.log10(F.coalesce("n", F.lit(0)) + PRIOR)}).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens",
-        (F.col("settled_known") + F.col("known")).alias("n_known"), F.lit(v.train_tokens).cast("long").alias("train_tokens"),
-        (F.col("settled_base") + F.col("logs") - F.col("n_tokens") * each).alias("base_score"),
-        (F.col("settled_score") + F.col("logs")).alias("score"))
+    return rows.mapInArrow(finish, "doc_id long, n_tokens long, n_known long, base double, score double").select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
+        F.lit(v.train_tokens).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * each).alias("base_score"), "score")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -269,13 +337,14 @@ def held_out(doc_id: Column) -> Column:
 
 def train_and_score(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Train on the documents that aren't held out, and score all."""
-    train = docs.where(~held_out(F.col("doc_id"))).select("text")
-    words = Scratch(docs.sparkSession).keep(count_words(train))
-    vocabulary = read_vocabulary(words, train.count(), settings.own_symbols)
+    scratch = Scratch(docs.sparkSession)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    learnt = docs.where(~held_out(F.col("doc_id")))
+    vocabulary = read_vocabulary(scratch.keep(count_words(learnt)), learnt.count())
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    model = reduce(lambda model, _: next_model(expected_counts(train, shared, model), vocabulary),
-                   range(settings.passes), first_model(vocabulary, settings))
-    return score(docs, words, shared, model)
+    texts = scratch.keep(as_symbols(docs, shared).withColumn("row", F.monotonically_increasing_id()))
+    model, words = train(texts.where(~held_out(F.col("doc_id"))), vocabulary, settings, scratch)
+    return score(texts, words, shared, model)
 
 
 def score_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,9 +5,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortline.llm import markov_model as hmm
 from cohortline.llm import vocabulary
+from cohortline.llm.texts import find_words
+from cohortline.sources.scratch import Scratch
 from tests.llm import corpus
 
 
@@ -19,7 +22,7 @@ def tokens(text):
 def test_base_scores_match_a_plain_count(spark, frequent, monkeypatch):
     monkeypatch.setattr(vocabulary.most_frequent, "__defaults__", (frequent,))
     data = corpus.rows() + [(None, "no id here", None, None, None)]
-    got = hmm.train_and_score(corpus.frame(spark, data), hmm.Settings(own_symbols=20, passes=2)).collect()
+    got = hmm.train_and_score(corpus.frame(spark, data), hmm.Settings(passes=2)).collect()
     out = lambda i: i is None or zlib.crc32(str(i).encode()) % 10 == 0
     c = Counter(w for i, t, *_ in data if not out(i) for w in tokens(t))
     n, v = sum(c.values()), len(c)
@@ -67,10 +70,57 @@ def test_likelihood_and_expected_counts_match_plain_recursions():
             else:
                 pair = alpha[t - 1][:, None] * model.move * (emit[s] * beta[t])
                 moves += pair / pair.sum()
-    for got, want in zip(texts.expected(symbol, 6), (starts, moves, emissions), strict=True):
+    start, move, share = texts.expected()
+    by_symbol = np.stack([np.bincount(symbol, s, 6) for s in share.T], 1)
+    for got, want in zip((start, move, by_symbol), (starts, moves, emissions), strict=True):
         np.testing.assert_allclose(got, want, rtol=1e-9)
 
 
+@pytest.mark.parametrize("frequent", [0, 30])
+def test_every_word_has_emissions_that_add_up(spark, frequent, monkeypatch):
+    """The scores of whole texts match a plain forward recursion over a table of each word's emissions by state."""
+    monkeypatch.setattr(vocabulary.most_frequent, "__defaults__", (frequent,))
+    data = [row for row in corpus.rows() if row[0] is not None]
+    docs, scratch = corpus.frame(spark, data).select("doc_id", "text"), Scratch(spark)
+    counts = scratch.keep(vocabulary.count_words(docs))
+    v = hmm.read_vocabulary(counts, len(data))
+    shared = spark.sparkContext.broadcast(v)
+    texts = scratch.keep(hmm.as_symbols(docs, shared).withColumn("row", F.monotonically_increasing_id()))
+    model, words = hmm.train(texts, v, hmm.Settings(states=3, passes=2), scratch)
+    table = {r.part: np.array([r.state0, r.state1, r.state2]) for r in words.collect()}
+    n = {r.part: r.n for r in counts.collect()}
+    assert len(table) + len(v.words) == len(n)
+    assert all(sum(found) == pytest.approx(n[w]) for w, found in table.items())
+
+    emit = model.emit * v.symbol_share[:, None]
+    of_class = np.zeros((hmm.CLASSES, 3))
+    for w, found in table.items():
+        of_class[w & 255] += found
+    of_word = {int(w): emit[i] for i, w in enumerate(v.words.view(np.int64))}
+
+    def in_class(c, found, times):
+        smooth = 0.25 * v.class_weight[c]
+        return emit[len(v.words) + c] * (found + smooth * (times + 0.1) / v.class_weight[c]) / (of_class[c] + smooth)
+
+    for w, found in table.items():
+        of_word[w] = in_class(w & 255, found, n[w])
+    unseen = [in_class(c, 0, 0) for c in range(hmm.CLASSES)]
+    np.testing.assert_allclose(sum(of_word.values()) + sum(unseen) + emit[-1], 1)
+
+    got = Counter((r.doc_id, round(r.score, 2)) for r in hmm.score(texts, words, shared, model).collect())
+    want = Counter()
+    for i, text, *_ in data:
+        raw = (text or "").encode()
+        hashes = find_words(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]), fold_case=True).hashes.view(np.int64)
+        total, state = 0.0, None
+        for e in [*(of_word[int(h)] for h in hashes), emit[-1]]:
+            state = (model.start if state is None else state @ model.move) * e
+            total += math.log10(state.sum())
+            state = state / state.sum()
+        want[i, round(total, 2)] += 1
+    assert sum((got - want).values()) <= len(data) // 50  # single-precision shares may round the other way
+
+
 def test_training_beats_the_unigram_model_on_held_out_texts(spark):
     """Two made-up languages that share no word: latent states should tell them apart."""
     data = [(i, corpus.prose(i % 97, 150).lower() if i % 2 else corpus.prose(i % 89, 150).lower().replace("a", "q")
