@@ -3,6 +3,7 @@
 Commands:
   daily-run     extract, deliver and merge both label states for the run date
   store-scores  load the score table into the cohort-partitioned store (and its update index)
+  store-votes   load the vote table by month, with everyone's latest votes as the run date begins
   extract       write the day's wide extract and print its row count
 
 Run it with ``spark-submit -m``-style launchers or plain ``python``; cluster
@@ -22,11 +23,12 @@ from cohortline.session import build_session
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="cohortline")
-    parser.add_argument("command", choices=["daily-run", "store-scores", "extract"])
+    parser.add_argument("command", choices=["daily-run", "store-scores", "store-votes", "extract"])
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet datasets")
     parser.add_argument("--run-date", default=None, help="run date; the cohort is the day before")
     parser.add_argument("--application", default=None)
     parser.add_argument("--score-store", default=None, help="folder of the cohort-partitioned score store")
+    parser.add_argument("--vote-store", default=None, help="folder of the votes by month and their starting point")
     args = parser.parse_args(argv)
 
     cfg = RunConfig()
@@ -36,6 +38,8 @@ def main(argv: list[str] | None = None) -> None:
         cfg = dataclasses.replace(cfg, application=args.application)
     if args.score_store:
         cfg = dataclasses.replace(cfg, score_store=args.score_store)
+    if args.vote_store:
+        cfg = dataclasses.replace(cfg, vote_store=args.vote_store)
     spark = build_session()
 
     if args.command == "daily-run":
@@ -51,6 +55,16 @@ def main(argv: list[str] | None = None) -> None:
         if not args.score_store:
             parser.error("store-scores needs --score-store")
         store_scores(Tables(spark, args.tables).scores, args.score_store)
+    elif args.command == "store-votes":
+        from cohortline.plans.monitoring import store_votes
+        from cohortline.session import use_utc
+        from cohortline.sources.tables import Tables
+
+        if not args.vote_store:
+            parser.error("store-votes needs --vote-store")
+        use_utc(spark)
+        start = dt.datetime.combine(cfg.run_date, dt.time(), dt.timezone.utc)
+        store_votes(Tables(spark, args.tables).votes, args.vote_store, int(start.timestamp() * 1000))
     else:
         from cohortline.plans.extract import stored_extract
 

@@ -51,6 +51,9 @@ class RunConfig:
     # index). When set, daily jobs read one cohort partition for the day's
     # updates, and the snapshot reads only the cohorts its updates landed in.
     score_store: str | None = None
+    # Folder written by ``store_votes`` (votes by month plus everyone's latest
+    # votes at some instant). When set, daily jobs read only later votes.
+    vote_store: str | None = None
 
     @property
     def cohort(self) -> int:

@@ -88,6 +88,20 @@ def votes_as_of(identities: DataFrame, votes: DataFrame) -> DataFrame:
             .select("profile_id", "brand_id", F.col("update_ms").alias("vote_ms"), "vote"))
 
 
+def votes_as_of_since(identities: DataFrame, latest: DataFrame, later: DataFrame, earlier: DataFrame,
+                      start_ms: int) -> DataFrame:
+    """:func:`votes_as_of` from a stored starting point, where each profile has one update.
+
+    ``latest`` has every profile's latest votes at ``start_ms``, ``later`` the votes after it. Only profiles whose
+    update is older need the votes before it, ``earlier``; without such profiles these are not read.
+    """
+    known = latest.select("profile_id", "brand_id", F.col("vote_ms").alias("update_ms"), "vote")
+    found = votes_as_of(identities.where(F.col("update_ms") >= start_ms),
+                        known.unionByName(later.select(*known.columns)))
+    older = identities.where(F.col("update_ms") < start_ms)
+    return found if older.isEmpty() else found.unionByName(votes_as_of(older, earlier))
+
+
 def votes_as_of_instant(votes: DataFrame, as_of_ms: int) -> DataFrame:
     """Per profile and brand, every vote row at the latest time at or before ``as_of_ms``."""
     eligible = votes.where(F.col("update_ms") <= as_of_ms)

@@ -8,6 +8,9 @@ external key and forced into the layout's columns and order.
 
 from __future__ import annotations
 
+import dataclasses
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from cohortline.config import DEFAULT, RunConfig
 from cohortline.functions.sqltext import ident
 from cohortline.operators import reshape, snapshot
 from cohortline.plans.identity import IDENTITIES_CTE, stored_identities
-from cohortline.session import use_utc
+from cohortline.plans.monitoring import new_score_store, store_scores, store_votes, stored_votes_as_of
+from cohortline.session import dataset_tag, fresh_dir, use_utc
 from cohortline.sources.store import config_table
 from cohortline.sources.tables import Tables
 
@@ -131,13 +135,16 @@ def day_snapshot(t: Tables, cfg: RunConfig, identities: DataFrame) -> DataFrame:
     return snapshot.snapshot_scores(identities, t.scores, cfg.exclude_pattern)
 
 
-def day_votes_as_of(t: Tables, identities: DataFrame) -> DataFrame:
+def day_votes_as_of(t: Tables, cfg: RunConfig, identities: DataFrame) -> DataFrame:
+    """Votes at the identities' chosen updates; with a vote store, from its starting point on."""
+    if cfg.vote_store:
+        return stored_votes_as_of(identities, cfg.vote_store)
     return snapshot.votes_as_of(identities, t.votes)
 
 
 def day_labelled_votes(t: Tables, cfg: RunConfig, identities: DataFrame) -> DataFrame:
     brands = snapshot.distinct_brands(t.brands, cfg.application)
-    return snapshot.label_votes(day_votes_as_of(t, identities), identities, brands)
+    return snapshot.label_votes(day_votes_as_of(t, cfg, identities), identities, brands)
 
 
 def build_extract(t: Tables, cfg: RunConfig, identities: DataFrame, columns: list[str]) -> DataFrame:
@@ -169,7 +176,21 @@ def score_snapshot(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT)
 
 def votes_as_of_update(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Each identified profile's latest vote per brand at or before its chosen update."""
-    return day_votes_as_of(Tables(spark, base_dir), stored_identities(spark, base_dir, cfg))
+    return day_votes_as_of(Tables(spark, base_dir), cfg, stored_identities(spark, base_dir, cfg))
+
+
+def incremental_votes_as_of_update(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT,
+                                   days_before: int = 7) -> DataFrame:
+    """:func:`votes_as_of_update` from everyone's latest votes some days before the run date, and later votes.
+
+    Both are stored from the vote table first. Daily runs that share such a store (``vote_store``) don't read the
+    history again.
+    """
+    use_utc(spark)
+    start = dt.datetime.combine(cfg.run_date - dt.timedelta(days=days_before), dt.time(), dt.timezone.utc)
+    path = fresh_dir(spark, "votes_by_month", dataset_tag(base_dir))
+    store_votes(Tables(spark, base_dir).votes, path, int(start.timestamp() * 1000))
+    return stored_votes_as_of(stored_identities(spark, base_dir, cfg), path)
 
 
 def shop_brand_names(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -246,10 +267,6 @@ def indexed_score_snapshot(spark: SparkSession, base_dir: str, cfg: RunConfig =
     score table first; the day's updates then come from one cohort partition
     and the snapshot reads only the cohorts its updates landed in.
     """
-    import dataclasses
-
-    from cohortline.plans.monitoring import new_score_store, store_scores
-
     path = new_score_store(spark, base_dir)
     store_scores(Tables(spark, base_dir).scores, path)
     return score_snapshot(spark, base_dir, dataclasses.replace(cfg, score_store=path))

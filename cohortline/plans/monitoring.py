@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortline.config import DEFAULT, RunConfig
 from cohortline.functions import attribute_name
 from cohortline.functions.columns import epoch_ms_day
-from cohortline.schemas import SCORES
+from cohortline.operators.snapshot import votes_as_of, votes_as_of_instant, votes_as_of_since
+from cohortline.schemas import SCORES, VOTES
 from cohortline.session import dataset_tag, fresh_dir, use_utc
 from cohortline.sources.store import overwrite_partitions
 from cohortline.sources.tables import Tables
@@ -112,6 +116,35 @@ def read_update_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/update_index")
 
 
+def store_votes(votes: DataFrame, path: str, start_ms: int) -> None:
+    """Store votes by month, and every profile's latest votes at ``start_ms``, from which later days can start."""
+    month = F.floor(epoch_ms_day("update_ms") / 100).cast("int")
+    stored = votes.select(*VOTES.names, month.alias("vote_month"))
+    overwrite_partitions(stored.hint("rebalance", "vote_month"), f"{path}/votes", ["vote_month"])
+    latest = votes_as_of_instant(votes, start_ms).withColumn("start_ms", F.lit(start_ms).cast("long"))
+    overwrite_partitions(latest, f"{path}/latest", ["start_ms"])
+
+
+def stored_votes_as_of(identities: DataFrame, path: str) -> DataFrame:
+    """The identities' latest votes, from the newest starting point that :func:`store_votes` left in ``path``.
+
+    Whole months are skipped that the identities' updates don't need.
+    """
+    spark = identities.sparkSession
+    votes = spark.read.schema(T.StructType([*VOTES.fields, T.StructField("vote_month", T.IntegerType())])).parquet(
+        f"{path}/votes")
+    latest = spark.read.schema("profile_id string, brand_id long, vote_ms long, vote double, start_ms long").parquet(
+        f"{path}/latest")
+    start_ms = latest.agg(F.max("start_ms")).first()[0]
+    if start_ms is None:  # nobody had voted yet
+        return votes_as_of(identities, votes)
+    month = int(dt.datetime.fromtimestamp(start_ms / 1000, dt.timezone.utc).strftime("%Y%m"))
+    return votes_as_of_since(
+        identities, latest.where(F.col("start_ms") == start_ms),
+        votes.where((F.col("vote_month") >= month) & (F.col("update_ms") > start_ms)),
+        votes.where((F.col("vote_month") <= month) & (F.col("update_ms") <= start_ms)), start_ms)
+
+
 def new_score_store(spark: SparkSession, base_dir: str) -> str:
     """A folder for this run's store; results that earlier runs returned are read from theirs."""
     return fresh_dir(spark, "scores_by_cohort", dataset_tag(base_dir))

@@ -4,7 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from cohortline.operators import snapshot
 from cohortline.plans import extract, monitoring
+from cohortline.schemas import VOTES
 from cohortline.sources.store import BucketedTable, VersionedTable
 from cohortline.sources.tables import Tables
 from tests.helpers import assert_same_rows, data_dir
@@ -118,3 +120,33 @@ def test_bucketed_table_without_rows(spark, tmp_path):
     assert table.read().collect() == []
     table.merge(spark.createDataFrame([("a", "x")], empty.schema), lambda current, batch: current.unionByName(batch))
     assert [tuple(r) for r in table.read().collect()] == [("a", "x")]
+
+
+def test_votes_from_a_stored_start_equal_those_from_the_whole_history(spark, tmp_path):
+    """Votes made up for the test: ties, repeats and a NULL around the start, and updates before, at and after it."""
+    start = 1_717_200_000_000  # 2024-06-01 00:00:00 UTC
+    month = 30 * 86_400_000
+    votes = spark.createDataFrame(
+        [(p, brand, start + shift, vote) for p in ("a", "b", "c", "d")
+         for brand, shift, vote in [(1, -3 * month, 1.0), (1, -5, -1.0), (1, 0, 0.0), (1, 0, 1.0), (1, 7, 1.0),
+                                    (2, -2 * month, 1.0), (2, -2 * month, 1.0), (3, 9, None), (4, -month, None)]],
+        VOTES)
+    store = str(tmp_path / "votes")
+    monitoring.store_votes(votes, store, start)
+    updates = {"a": start - 1, "b": start, "c": start + 8, "d": start + month, "nobody": start}
+    identities = spark.createDataFrame(list(updates.items()), "profile_id string, update_ms long")
+    assert_same_rows(monitoring.stored_votes_as_of(identities, store).collect(),
+                     snapshot.votes_as_of(identities, votes).collect())
+
+    # Where every update is newer, no month before the start is read.
+    newer = monitoring.stored_votes_as_of(identities.where(F.col("update_ms") >= start), store)
+    scans = [line for line in newer._jdf.queryExecution().toString().split("\n") if "FileScan" in line]
+    assert len(scans) == 2
+    assert any("PartitionFilters" in line and "vote_month" in line and ">= 202406" in line for line in scans)
+
+
+def test_votes_from_a_start_before_anyone_voted(spark, tmp_path):
+    votes = spark.createDataFrame([("a", 1, 1_717_200_000_000, 1.0)], VOTES)
+    monitoring.store_votes(votes, str(tmp_path / "votes"), 0)
+    identities = spark.createDataFrame([("a", 1_717_200_000_000)], "profile_id string, update_ms long")
+    assert monitoring.stored_votes_as_of(identities, str(tmp_path / "votes")).count() == 1
