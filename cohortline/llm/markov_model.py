@@ -229,7 +229,8 @@ def expected_counts(texts: DataFrame, vocabulary: Vocabulary, model: Model, with
     names = [f"state{i}" for i in range(k)]
 
     def rows(items: np.ndarray, times: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(items), pa.array(times), *(pa.array(c, pa.float64()) for c in counts.T)],
+        counts = counts.astype(np.float32)  # precise enough for a task's share, and shuffled in less space
+        return pa.RecordBatch.from_arrays([pa.array(items), pa.array(times), *(pa.array(c.astype(float)) for c in counts.T)],
                                           names=["item", "n", *names])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
