@@ -14,6 +14,7 @@ from cohortline.operators import classify, state
 from cohortline.plans.extract import PROFILE_SNAPSHOT_AS_OF_SQL, VOTES_AS_OF_TIME_SQL, profile_snapshot_as_of, \
     votes_as_of_time
 from cohortline.plans.labels import DEMOGRAPHIC_LABELS_SQL
+from cohortline.sources.scratch import Scratch
 from cohortline.sources.store import cut_lineage
 from cohortline.sources.tables import Tables
 
@@ -98,15 +99,26 @@ def brand_likeness(likes: DataFrame) -> DataFrame:
         "brand_id", "other", (F.col("both") / F.sqrt(F.col("fans") * F.col("other_fans"))).alias("likeness"))
 
 
+#: How many scores of a profile for a brand one task of the recommendations adds up, about.
+SCORES_PER_TASK = 1_000_000
+
+
 def brand_recommendations(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT, count: int = 5) -> DataFrame:
-    """For each profile, the brands it hasn't voted on that are liked most by those who like the same brands."""
+    """For each profile, the brands it hasn't voted on that are liked most by those who like the same brands.
+
+    Profiles are dealt out to as many tasks as their scores need, not their votes, and are scored and ranked there.
+    """
     opinions = cut_lineage(brand_opinions(votes_as_of_time(spark, base_dir, cfg), Tables(spark, base_dir).brands,
                                           cfg.application))
     likes = opinions.where("likes").select("profile_id", "brand_id")
-    scored = (likes.join(brand_likeness(likes), "brand_id")
-              .groupBy("profile_id", F.col("other").alias("brand_id"))
-              .agg(F.round(F.sum("likeness"), 9).alias("score"))
-              .join(opinions.select("profile_id", "brand_id"), ["profile_id", "brand_id"], "left_anti"))
+    likeness = Scratch(spark, "brand_likeness").keep(brand_likeness(likes))  # once stored, its size tells how to join it
+    scores = likes.groupBy("brand_id").agg(F.count("*").alias("fans")).join(likeness, "brand_id").agg(F.sum("fans")).first()[0]
+    voted = F.when(F.col("profile_id").isNotNull(), F.col("brand_id"))  # votes of nobody known exclude nothing
+    tastes = (opinions.repartition((scores or 0) // SCORES_PER_TASK + 1, "profile_id").groupBy("profile_id")
+              .agg(F.collect_list(voted).alias("known"), F.collect_list(F.when(F.col("likes"), F.col("brand_id"))).alias("liked")))
+    scored = (tastes.select("profile_id", "known", F.explode("liked").alias("brand_id")).join(likeness, "brand_id")
+              .where(~F.array_contains("known", F.col("other")))
+              .groupBy("profile_id", F.col("other").alias("brand_id")).agg(F.round(F.sum("likeness"), 9).alias("score")))
     best_first = Window.partitionBy("profile_id").orderBy(F.desc("score"), "brand_id")
     return (scored.where("score > 0").withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= count)
             .select("profile_id", "rank", "brand_id", "score"))
