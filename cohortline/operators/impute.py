@@ -3,21 +3,23 @@
 A multinomial naive Bayes model per demographic category: a user's features are
 the scores of their newest extract row outside that category; the classes are
 the category's subcategories in the dictionary; training examples are the
-known labels in the demographic state. Training is a few aggregates. The model
-has one row per (category, subcategory, variable), a size fixed by the
-dictionary, so it is broadcast to score user features.
+known labels in the demographic state. A user's scores stay together in one
+row, so that neither training nor scoring exchanges a row for each of them. The
+size of the model is fixed by the dictionary.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.sqltext import literal
-from cohortline.operators.classify import decode_long, value_columns
-from cohortline.operators.state import latest_file_per_user
+from cohortline.functions.sqltext import ident
+from cohortline.operators.classify import value_columns
+from cohortline.operators.common import rows_at_group_max
+from cohortline.operators.state import file_rank
 from cohortline.sources.store import cut_lineage
 
 
@@ -38,85 +40,72 @@ class ModelSpace:
         variables = sorted({(r.variable, r.category) for r in rows if r.variable in columns})
         return ModelSpace(sorted({c for c, _ in classes}), classes, variables)
 
-    def grid(self, spark: SparkSession) -> DataFrame:
-        """Every (class, variable outside the class's category) parameter."""
-        rows = [(c, s, v) for c, s in self.classes for v, vc in self.variables if vc != c]
-        return spark.createDataFrame(rows, "category string, subcategory string, variable string")
 
-    def class_table(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.classes, "category string, subcategory string")
+def newest_features(coded: DataFrame, space: ModelSpace) -> DataFrame:
+    """``(user_id, scores)``: one row per user with the scores of their newest extract file, averaged over the user's
+    rows in that file. ``scores`` is in the order of the space's variables, NULL where there is none."""
+    rows = coded.where(F.col("user_id").isNotNull()).withColumn("_file", file_rank())
+    means = [F.avg(ident(v)) for v, _ in space.variables]
+    scores = F.array(*means) if means else F.array().cast("array<double>")
+    return rows_at_group_max(rows, ["user_id"], "_file").groupBy("user_id").agg(scores.alias("scores"))
 
 
-def newest_features(coded: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """``(user_id, variable, category, value)``: each user's scores in their newest
-    extract file, averaged over the user's rows in that file."""
-    rows = coded.where(F.col("user_id").isNotNull())
-    newest = latest_file_per_user(rows.select("user_id", "file_name"))
-    long = decode_long(rows.join(newest, ["user_id", "file_name"]), dictionary, value_columns(coded))
-    return long.groupBy("user_id", "variable", "category").agg(F.avg("value").alias("value"))
+def _log(x: float) -> float | None:
+    return math.log(x) if x > 0 else None
 
 
-def missing_categories(coded: DataFrame, features: DataFrame, space: ModelSpace) -> DataFrame:
-    """``(user_id, category)`` for every demographic category in which a user's
-    newest extract row has no value."""
-    users = coded.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    names = ", ".join(literal(c) for c in space.categories) or "CAST(NULL AS STRING)"
-    pairs = users.selectExpr("user_id", f"explode(array({names})) AS category")
-    present = features.select("user_id", "category").distinct()
-    return pairs.join(present, ["user_id", "category"], "left_anti")
+def train(features: DataFrame, known: DataFrame, space: ModelSpace, alpha: float = 1.0) -> DataFrame:
+    """The model with add-``alpha`` smoothing: per category, ``own``, the positions of its variables, and ``classes``,
+    each with its ``subcategory``, ``log_prior`` and ``log_theta``, one for each variable outside the category.
 
-
-def train(features: DataFrame, known: DataFrame, space: ModelSpace, alpha: float = 1.0
-          ) -> tuple[DataFrame, DataFrame]:
-    """Log priors ``(category, subcategory, log_prior)`` and log likelihoods
-    ``(category, subcategory, variable, log_theta)`` with add-``alpha`` smoothing."""
+    Spark adds up one row per class; only these come to the driver.
+    """
     spark = features.sparkSession
-    classes = space.class_table(spark)
-    labelled = known.join(classes, ["category", "subcategory"]).select("user_id", "category", "subcategory").distinct()
-    counts = labelled.groupBy("category", "subcategory").agg(F.count("*").alias("n"))
-    # Windows below span one category's or one class's parameters, a dictionary-bounded set.
-    per_category = Window.partitionBy("category")
-    priors = (classes.join(counts, ["category", "subcategory"], "left").na.fill(0, ["n"])
-              .select("category", "subcategory",
-                      (F.log(F.col("n") + alpha)
-                       - F.log(F.sum("n").over(per_category) + alpha * F.count("*").over(per_category)))
-                      .alias("log_prior")))
-    sums = (labelled.join(features.select("user_id", "variable", F.col("category").alias("feature_category"),
-                                          "value"), "user_id")
-            .where(F.col("feature_category") != F.col("category"))
-            .groupBy("category", "subcategory", "variable").agg(F.sum("value").alias("s")))
-    per_class = Window.partitionBy("category", "subcategory")
-    theta = (space.grid(spark).join(sums, ["category", "subcategory", "variable"], "left").na.fill(0.0, ["s"])
-             .select("category", "subcategory", "variable",
-                     (F.log(F.col("s") + alpha)
-                      - F.log(F.sum("s").over(per_class) + alpha * F.count("*").over(per_class)))
-                     .alias("log_theta")))
-    return priors, theta
-
-
-def predict(features: DataFrame, targets: DataFrame, priors: DataFrame, theta: DataFrame) -> DataFrame:
-    """Most likely subcategory and its posterior probability per target (user, category).
-
-    ``theta`` and ``priors`` have one row per class (and variable) of the model
-    space, whose size is bounded by the size-checked dictionary, so both are
-    broadcast.
+    classes = spark.createDataFrame(space.classes, "category string, subcategory string")
+    # Dealt out by user once, for the repeats to be dropped and the scores to be joined.
+    labelled = (known.join(F.broadcast(classes), ["category", "subcategory"])
+                .select("user_id", "category", "subcategory").repartition("user_id").distinct())
+    sums = [F.coalesce(F.sum(F.col("scores")[i]), F.lit(0.0)) for i in range(len(space.variables))]
+    found = {(r.category, r.subcategory): (r.n, r.sums) for r in
+             labelled.join(features, "user_id", "left").groupBy("category", "subcategory")
+             .agg(F.count("*").alias("n"), F.array(*sums).alias("sums")).collect()}
+    model = []
+    for category in space.categories:
+        subcategories = [s for c, s in space.classes if c == category]
+        counts = {s: found.get((category, s), (0, [0.0] * len(space.variables))) for s in subcategories}
+        everyone = _log(sum(n for n, _ in counts.values()) + alpha * len(counts))
+        outside = [c != category for _, c in space.variables]
+        rows = []
+        for s, (n, totals) in counts.items():
+            whole = _log(sum(x for x, o in zip(totals, outside, strict=True) if o) + alpha * sum(outside))
+            parts = [_log(x + alpha) if o else None for x, o in zip(totals, outside, strict=True)]
+            prior = _log(n + alpha)
+            rows.append((s, None if None in (prior, everyone) else prior - everyone,
+                         [None if None in (x, whole) else x - whole for x in parts]))
+        model.append((category, [i for i, o in enumerate(outside) if not o], rows))
+    return spark.createDataFrame(model, "category string, own array<int>, classes array<struct<"
+                                        "subcategory: string, log_prior: double, log_theta: array<double>>>")
+
+
+def missing_categories(features: DataFrame, model: DataFrame) -> DataFrame:
+    """Each user's row with the ``model`` row of every category in which it has no score.
+
+    The model has one row per category of the size-checked dictionary, so it is broadcast.
     """
-    contributions = (targets.join(features.select("user_id", "variable", "value"), "user_id")
-                     .join(F.broadcast(theta), ["category", "variable"])
-                     .groupBy("user_id", "category", "subcategory")
-                     .agg(F.sum(F.col("value") * F.col("log_theta")).alias("ll")))
-    scored = (targets.join(F.broadcast(priors), "category")
-              .join(contributions, ["user_id", "category", "subcategory"], "left")
-              .select("user_id", "category", "subcategory",
-                      (F.col("log_prior") + F.coalesce("ll", F.lit(0.0))).alias("score")))
-    # One row per class of the target's category: the window spans a dictionary-bounded handful.
-    per_target = Window.partitionBy("user_id", "category")
-    scored = (scored.withColumn("top", F.max("score").over(per_target))
-              .withColumn("z", F.sum(F.exp(F.col("score") - F.col("top"))).over(per_target)))
-    best = F.max(F.struct("score", F.col("subcategory").alias("s"), "top", "z"))
-    return (scored.groupBy("user_id", "category").agg(best.alias("b"))
-            .select("user_id", "category", F.col("b.s").alias("subcategory"),
-                    (F.exp(F.col("b.score") - F.col("b.top")) / F.col("b.z")).alias("probability")))
+    return features.crossJoin(F.broadcast(model)).where(F.forall("own", lambda i: F.get("scores", i).isNull()))
+
+
+def predict(targets: DataFrame) -> DataFrame:
+    """Most likely subcategory and its posterior probability per target. All classes are compared inside its row."""
+    def score(c):
+        terms = F.zip_with("scores", c["log_theta"], lambda x, theta: x * theta)
+        return c["log_prior"] + F.aggregate(terms, F.lit(0.0), lambda total, x: total + F.coalesce(x, F.lit(0.0)))
+
+    judged = targets.select("user_id", "category", F.transform("classes", lambda c: F.struct(
+        score(c).alias("score"), c["subcategory"].alias("subcategory"))).alias("judged"))
+    best = judged.withColumn("best", F.array_max("judged"))
+    total = F.aggregate("judged", F.lit(0.0), lambda z, c: z + F.exp(c["score"] - F.col("best.score")))
+    return best.select("user_id", "category", "best.subcategory", (1 / total).alias("probability"))
 
 
 def impute_demographics(coded: DataFrame, dictionary: DataFrame, known: DataFrame,
@@ -124,7 +113,6 @@ def impute_demographics(coded: DataFrame, dictionary: DataFrame, known: DataFram
     """``(user_id, category, subcategory, probability)`` for each user and
     demographic category their newest extract row leaves empty."""
     space = ModelSpace.build(dictionary, coded)
-    # Features feed the targets, the training and the scoring: computed once.
-    features = cut_lineage(newest_features(coded, dictionary))
-    priors, theta = train(features, known, space, alpha)
-    return predict(features, missing_categories(coded, features, space), priors, theta)
+    # Features feed the training and the scoring: computed once.
+    features = cut_lineage(newest_features(coded, space))
+    return predict(missing_categories(features, train(features, known, space, alpha)))

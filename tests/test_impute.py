@@ -109,3 +109,19 @@ def test_learns_a_planted_signal(spark):
     accuracy = sum(r.subcategory == truth[r.user_id] for r in held_out) / len(held_out)
     assert accuracy > 0.9
     assert not [r for r in out if r.category == "Age"]
+
+
+def test_scores_stay_with_their_user(spark):
+    # Made-up extract rows: the repeated user's newest file counts, with the mean of its rows there.
+    old, new = "AUDX_20240101000000_20240101235959.csv", "AUDX_20240102000000_20240102235959.csv"
+    coded = spark.createDataFrame(
+        [(old, "a", None, 0.9), (new, "a", None, 0.2), (new, "a", None, 0.4), (new, "b", 0.5, None), (new, None, None, 1.0)],
+        "file_name string, user_id string, D01 double, I01 double")
+    dictionary = spark.createDataFrame([("D01", "Gender", "Female"), ("D02", "Gender", "Male"), ("I01", "Hobby", "One")],
+                                       "variable string, category string, subcategory string")
+    known = spark.createDataFrame([("a", "Gender", "Male"), ("b", "Gender", "Male")],
+                                  "user_id string, category string, subcategory string")
+    out = impute_demographics(coded, dictionary, known)
+    assert "Exchange hashpartitioning" not in out._jdf.queryExecution().executedPlan().toString()
+    assert [(r.user_id, r.category, r.subcategory, round(r.probability, 9)) for r in out.collect()] == [
+        ("a", "Gender", "Male", 0.75)]
