@@ -132,13 +132,18 @@ def force_include_keys(candidates: DataFrame, forced: DataFrame) -> DataFrame:
 def identity_groups(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Every external key and profile (``kind``, ``id``) with the group that ``links`` connect it with.
 
-    ``group_id`` is the group's smallest profile; ``keys`` and ``profiles`` count its members. Each id carries its
-    kind while groups are found, profiles sorting first, so a key that reads like a profile is not taken for it.
+    ``group_id`` is the group's smallest profile; ``keys`` and ``profiles`` count its members. A key's profiles are all
+    linked to the smallest of them, so groups are found among profiles alone, and a key with one profile links nothing.
     """
-    edges = links.select(F.concat(F.lit("0"), "profile_id").alias("a"), F.concat(F.lit("1"), "external_key").alias("b"))
-    found = connected_components(edges, scratch)
-    is_key = F.col("node").startswith("1")
-    sizes = found.groupBy("root").agg(F.count_if(is_key).alias("keys"), F.count_if(~is_key).alias("profiles"))
-    return found.join(sizes, "root").select(
-        F.when(is_key, "key").otherwise("profile").alias("kind"), F.expr("substring(node, 2)").alias("id"),
-        F.expr("substring(root, 2)").alias("group_id"), "keys", "profiles")
+    links = links.where("profile_id IS NOT NULL AND external_key IS NOT NULL").select("external_key", "profile_id")
+    keys = scratch.keep(links.groupBy("external_key").agg(
+        F.min("profile_id").alias("first"), F.max("profile_id").alias("last")))
+    shared = keys.where("first <> last").select("external_key", "first")
+    found = connected_components(
+        links.join(shared, "external_key").select(F.col("profile_id").alias("a"), F.col("first").alias("b")), scratch)
+    members = (keys.select(F.lit("key").alias("kind"), F.col("external_key").alias("id"), F.col("first").alias("node"))
+               .union(links.select(F.lit("profile"), "profile_id", "profile_id").distinct()))
+    grouped = members.join(found, "node", "left").select("kind", "id", F.coalesce("root", "node").alias("group_id"))
+    sizes = grouped.groupBy("group_id").agg(F.count_if(F.col("kind") == "key").alias("keys"),
+                                            F.count_if(F.col("kind") == "profile").alias("profiles"))
+    return grouped.join(sizes, "group_id").select("kind", "id", "group_id", "keys", "profiles")

@@ -86,20 +86,30 @@ def erase_customers(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT
     return erase(spark, base_dir, listed).counts
 
 
+#: How many scores one task of the merged profiles holds, about.
+SCORES_PER_TASK = 250_000
+
+
 def person_profiles(spark: SparkSession, base_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """One merged profile per person: each attribute's newest value over all profiles of one identity group.
 
     ``value`` is the mean at exactly ``update_ms``, the newest update with a score for the attribute; ``profiles`` counts
     the person's profiles that have one. A profile without links is a person of its own.
     """
-    groups = identity_groups(spark, base_dir, cfg).where("kind = 'profile'").select(F.col("id").alias("profile_id"), "group_id")
-    scored = (snapshot.exclude_namespace(Tables(spark, base_dir).scores, cfg.exclude_pattern).where("value IS NOT NULL")
-              .withColumn("attribute", attribute_name("parent_name", "name")))
+    scores = Tables(spark, base_dir).scores
+    tasks = scores.count() // SCORES_PER_TASK + 1
+    groups = (identity_groups(spark, base_dir, cfg).where("kind = 'profile'")
+              .select(F.col("id").alias("profile_id"), "group_id").repartition(tasks, "profile_id"))
+    # Dealt out by profile once: for its sums, its newest update of each attribute and its group.
+    scored = (snapshot.exclude_namespace(scores, cfg.exclude_pattern).where("value IS NOT NULL")
+              .select("profile_id", attribute_name("parent_name", "name").alias("attribute"), "update_ms", "value")
+              .repartition(tasks, "profile_id"))
     per_update = scored.groupBy("profile_id", "attribute", "update_ms").agg(F.sum("value").alias("total"), F.count("*").alias("n"))
     # One row per profile and attribute: only the profile's newest update can be the person's.
     newest = (per_update.groupBy("profile_id", "attribute").agg(F.max(F.struct("update_ms", "total", "n")).alias("s"))
-              .select("profile_id", "attribute", "s.*").join(groups, "profile_id", "left")
-              .withColumn("person_id", F.coalesce("group_id", "profile_id")))
+              .join(groups, "profile_id", "left")
+              .select(F.coalesce("group_id", "profile_id").alias("person_id"), "attribute", "s.*")
+              .repartition(tasks, "person_id", "attribute"))
     tied = newest.groupBy("person_id", "attribute", "update_ms").agg(
         F.sum("total").alias("total"), F.sum("n").alias("n"), F.count("*").alias("profiles"))
     return (tied.groupBy("person_id", "attribute")

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from cohortline.operators import identity
 from cohortline.plans import persons
 from tests.helpers import assert_same_rows
 
@@ -57,6 +58,28 @@ def test_newest_value_of_each_attribute(spark, tmp_path):
         ("a", "tags:x", 9, 0.5, 3), ("a", "tags:y", 7, 0.5, 1), ("alone", "tags:x", 1, 0.5, 1)])
 
 
+def test_scores_are_dealt_out_by_profile_and_by_person_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(persons, "SCORES_PER_TASK", 20)
+    write(spark, tmp_path, "key_links", [(f"k{i // 2}", f"p{i}", 1) for i in range(40)], LINKS)
+    write(spark, tmp_path, "scores", [(f"p{i}", 1 + i % 2, 20240101, "tags", n, i / 2) for i in range(50) for n in "xyz"],
+          "profile_id string, update_ms long, cohort int, parent_name string, name string, value double")
+    merged = persons.person_profiles(spark, str(tmp_path))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 3  # groups, scores by profile, scores by person
+    assert_same_rows(merged.collect(), [(f"p{i}" if i >= 40 else min(f"p{i - 1}", f"p{i}"), f"tags:{n}", 1 + i % 2, i / 2, 1 + (i < 40))
+                                        for i in range(50) if i % 2 or i >= 40 for n in "xyz"])
+
+
+def test_keys_of_one_profile_link_nothing(spark, tmp_path, monkeypatch):
+    seen = []
+    find = identity.connected_components
+    monkeypatch.setattr(identity, "connected_components", lambda links, scratch: seen.append(links.count()) or find(links, scratch))
+    links = [(f"k{i}", f"p{i % 10}", 1) for i in range(100)] + [("k0", "p1", 1), (None, "p2", 1), ("k0", None, 1)]
+    write(spark, tmp_path, "key_links", links, LINKS)
+    assert_same_rows(persons.identity_groups(spark, str(tmp_path)).collect(), union_find(x for x in links if None not in x))
+    assert seen == [2]
+
+
 def test_second_erasure_removes_nothing(spark, odd):
     keys = spark.read.parquet(f"{odd}/key_links.parquet").where("length(external_key) <= 15").select("external_key")
     first = persons.erase(spark, odd, keys)
