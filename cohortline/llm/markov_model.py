@@ -34,6 +34,10 @@ CLASSES = 256
 PRIOR = 0.1
 #: How much a word of a class is taken to spread over the states as its class does, relative to its own occurrences.
 LIKE_ITS_CLASS = 0.25
+#: Symbols whose expected counts a task sends in one row; a place among them fits in a byte.
+BLOCK = 128
+#: Occurrences of words in classes after which a task adds up and sends their expected counts.
+MAX_WAITING = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -218,48 +222,77 @@ class Stretches:
         return start, model.move * move, share.transpose(2, 0, 1).reshape(-1, k)[:self.n]
 
 
-def expected_counts(texts: DataFrame, vocabulary: Vocabulary, model: Model, with_rest: bool = False) -> DataFrame:
-    """Baum-Welch's expected counts over all texts, by state (``state0`` and so on).
+def in_blocks(block: np.ndarray, states: np.ndarray, names: list[str], symbols: np.ndarray | None = None,
+              words: np.ndarray | None = None) -> pa.RecordBatch:
+    """One row for each run of equal numbers in ``block``, with lists of its items and of their counts by state."""
+    heads = np.flatnonzero(np.diff(block, prepend=block[:1] - 1))
+    ends = pa.array(np.append(heads, len(block)).astype(np.int32))
 
-    An ``item`` is a symbol, then each state that is moved from, then the start. ``with_rest`` adds those of each word
-    in a class, where ``item`` is the word and ``n``, otherwise 0, its number of occurrences.
+    def lists(values: np.ndarray | None, kind: pa.DataType) -> pa.Array:
+        return pa.nulls(len(heads), pa.list_(kind)) if values is None else pa.ListArray.from_arrays(ends, pa.array(values, kind))
+
+    return pa.RecordBatch.from_arrays(
+        [pa.array(block[heads].astype(np.int32)), lists(symbols, pa.int8()), lists(words, pa.int64()),
+         *(lists(s.astype(np.float32), pa.float32()) for s in states.T)], names=["block", "symbols", "words", *names])
+
+
+def counts_of_tasks(texts: DataFrame, vocabulary: Vocabulary, model: Model, with_rest: bool = False) -> DataFrame:
+    """What :func:`expected_counts` adds up: each task's counts, in lists of single precision for blocks of items.
+
+    Every task meets most symbols, so these lists are what a pass of training shuffles.
     """
     k, n, classes = len(model.start), len(model.emit), len(vocabulary.words)
     shared = texts.sparkSession.sparkContext.broadcast(model)
     names = [f"state{i}" for i in range(k)]
 
-    def rows(items: np.ndarray, times: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        counts = counts.astype(np.float32)  # precise enough for a task's share, and shuffled in less space
-        return pa.RecordBatch.from_arrays([pa.array(items), pa.array(times), *(pa.array(c.astype(float)) for c in counts.T)],
-                                          names=["item", "n", *names])
+    def of_words(found: list[np.ndarray], shares: list[np.ndarray]) -> pa.RecordBatch:
+        words, of = np.unique(np.concatenate(found), return_inverse=True)
+        states = np.stack([np.bincount(of, s, len(words)) for s in np.concatenate(shares).T], 1)
+        return in_blocks(words >> 53, states, names, words=words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((n + k + 1, k))
+        found, shares = [], []
         for batch in batches:
             for i, j, symbol, first in symbol_steps(batch.column(0)):
                 start, move, share = Stretches(shared.value, symbol, first).expected()
                 total[:n] += np.stack([np.bincount(symbol, s, n) for s in share.T], 1)
                 total[n:] += np.concatenate([move, start[None]])
                 if with_rest:
-                    words, of = np.unique(batch.column(1).slice(i, j - i).flatten().to_numpy(), return_inverse=True)
-                    share = share[(symbol >= classes) & (symbol < n - 1)]
-                    yield rows(words, np.bincount(of, minlength=len(words)),
-                               np.stack([np.bincount(of, s, len(words)) for s in share.T], 1))
+                    found.append(batch.column(1).slice(i, j - i).flatten().to_numpy().copy())
+                    shares.append(share[(symbol >= classes) & (symbol < n - 1)])
+                    if sum(map(len, found)) > MAX_WAITING:
+                        yield of_words(found, shares)
+                        found, shares = [], []
+        if found:
+            yield of_words(found, shares)
         used = np.flatnonzero(total.any(1))
-        yield rows(used, np.zeros(len(used), np.int64), total[used])
+        yield in_blocks(used // BLOCK, total[used], names, symbols=used % BLOCK)
 
-    counted = texts.select("symbols", *["rest"] * with_rest).mapInArrow(
-        count, ", ".join(["item long, n long", *(f"{c} double" for c in names)]))
-    return (counted.groupBy("item", (F.col("n") > 0).alias("is_word"))
-            .agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in names]))
+    return texts.select("symbols", *["rest"] * with_rest).mapInArrow(count, ", ".join(
+        ["block int, symbols array<tinyint>, words array<long>", *(f"{c} array<float>" for c in names)]))
+
+
+def expected_counts(texts: DataFrame, vocabulary: Vocabulary, model: Model, with_rest: bool = False) -> DataFrame:
+    """Baum-Welch's expected counts over all texts, by state (``state0`` and so on).
+
+    An ``item`` is a symbol, then each state that is moved from, then the start. ``with_rest`` adds those of each word
+    in a class, where ``item`` is the word.
+    """
+    names, at = [f"state{i}" for i in range(len(model.start))], F.col("at")
+    item = F.coalesce(F.col("words")[at], F.col("block") * BLOCK + F.col("symbols")[at])
+    return (counts_of_tasks(texts, vocabulary, model, with_rest).repartition("block")
+            .select("*", F.posexplode("state0").alias("at", "value"))
+            .select("block", F.col("words").isNotNull().alias("is_word"), item.alias("item"), *[F.col(c)[at].alias(c) for c in names])
+            .groupBy("block", "is_word", "item").agg(*[F.sum(c).alias(c) for c in names]).drop("block"))
 
 
 def next_model(counts: DataFrame, vocabulary: Vocabulary, k: int) -> Model:
     """From expected counts; those of words in classes are left out."""
-    rows = counts.where(~F.col("is_word")).toPandas()  # at most a row for each symbol and state
+    rows = counts.where(~F.col("is_word")).drop("is_word").toArrow()  # at most a row for each symbol and state
     share = vocabulary.symbol_share
     out = np.zeros((len(share) + k + 1, k))
-    out[rows["item"].to_numpy(int)] = rows[[f"state{i}" for i in range(k)]].to_numpy()
+    out[rows["item"].to_numpy()] = np.stack([rows[f"state{i}"].to_numpy() for i in range(k)], 1)
     emit, move, start = out[:-k - 1], out[-k - 1:-1] + PRIOR, out[-1] + PRIOR
     emit = (emit + share[:, None]) / (emit.sum(0) + 1)
     return Model(start / start.sum(), move / move.sum(1, keepdims=True), emit / share[:, None])
@@ -272,7 +305,9 @@ def train(texts: DataFrame, vocabulary: Vocabulary, settings: Settings, scratch:
         counts = expected_counts(texts, vocabulary, model, with_rest=left == 0)
         counts = counts if left else scratch.keep(counts)
         model = next_model(counts, vocabulary, settings.states)
-    return model, counts.where("is_word").drop("is_word").withColumnRenamed("item", "part")
+    names = [f"state{i}" for i in range(settings.states)]
+    n = F.round(sum(F.col(c) for c in names)).cast("long")  # each occurrence is spread over the states
+    return model, counts.where("is_word").select(F.col("item").alias("part"), n.alias("n"), *names)
 
 
 def class_spread(words: DataFrame, vocabulary: Vocabulary, k: int) -> np.ndarray:

@@ -31,7 +31,7 @@ def most_frequent(vocabulary: DataFrame, columns: list[str], limit: int = MAX_FR
     sizes = vocabulary.groupBy(size.alias("size")).count().toPandas().sort_values("size", ascending=False)
     fitting = sizes["size"][sizes["count"].cumsum() <= limit]  # a few hundred sizes at most
     least = int(fitting.min()) if len(fitting) else 2**31 - 1
-    rows = vocabulary.where(size >= least).select("part", "n", *columns).toPandas()
+    rows = vocabulary.where(size >= least).select("part", "n", *columns).toArrow().to_pandas()
     rows = rows.iloc[np.argsort(rows["part"].to_numpy(np.int64).view(np.uint64))]
     return {"part": rows["part"].to_numpy(np.int64).view(np.uint64), "n": rows["n"].to_numpy(np.int64)} \
         | {c: rows[c].to_numpy() for c in columns}

@@ -121,6 +121,25 @@ def test_every_word_has_emissions_that_add_up(spark, frequent, monkeypatch):
     assert sum((got - want).values()) <= len(data) // 50  # single-precision shares may round the other way
 
 
+def test_tasks_send_their_counts_in_blocks(spark, monkeypatch):
+    """One row for many items, which add up to the occurrences of each symbol and each word in a class."""
+    monkeypatch.setattr(vocabulary.most_frequent, "__defaults__", (300,))
+    docs, scratch = corpus.frame(spark).select("doc_id", "text"), Scratch(spark)
+    v = hmm.read_vocabulary(scratch.keep(vocabulary.count_words(docs)), docs.count())
+    texts = scratch.keep(hmm.as_symbols(docs, spark.sparkContext.broadcast(v)).repartition(3))
+    model = hmm.first_model(v, hmm.Settings())
+    symbols, words = Counter(), Counter()
+    for r in texts.collect():
+        symbols.update(np.frombuffer(r.symbols, np.int32).tolist())
+        words.update(r.rest)
+    sent = hmm.counts_of_tasks(texts, v, model).collect()
+    assert len(sent) <= 3 * (len(model.emit) + 5 + hmm.BLOCK) / hmm.BLOCK
+    got = {r.item: r for r in hmm.expected_counts(texts, v, model, with_rest=True).collect() if r.is_word or r.item < len(model.emit)}
+    assert len(v.words) > 100 and len(got) == len(symbols) + len(words)
+    for item, r in got.items():
+        assert r.state0 + r.state1 + r.state2 + r.state3 == pytest.approx((words if r.is_word else symbols)[item], rel=1e-5)
+
+
 def test_training_beats_the_unigram_model_on_held_out_texts(spark):
     """Two made-up languages that share no word: latent states should tell them apart."""
     data = [(i, corpus.prose(i % 97, 150).lower() if i % 2 else corpus.prose(i % 89, 150).lower().replace("a", "q")
