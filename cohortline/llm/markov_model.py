@@ -336,10 +336,10 @@ def score(texts: DataFrame, words: DataFrame, vocabulary, model: Model) -> DataF
                 part = batch.slice(i, j - i)
                 rest, seen = part.column(5).flatten().to_numpy(), part.column(6).flatten()
                 known, once = np.unique(seen.field(0).to_numpy(), return_index=True)
-                table = np.stack([seen.field(c).to_numpy()[once] for c in range(1, k + 2)], 1).astype(float)
+                times, states = seen.field(1).to_numpy()[once], seen.field(2).flatten().to_numpy().reshape(-1, k)[once]
                 at, there = find(known, rest)
                 n, by_state = np.zeros(len(rest)), np.zeros((len(rest), k))
-                n[there], by_state[there] = table[at[there], 0], table[at[there], 1:]
+                n[there], by_state[there] = times[at[there]], states[at[there]]
                 places = np.flatnonzero((symbol >= len(v.words)) & (symbol < v.end))
                 label = symbol[places] - len(v.words)
                 factors = (by_state / (n + PRIOR)[:, None] + LIKE_ITS_CLASS) / (spread[label] + LIKE_ITS_CLASS)
@@ -355,8 +355,9 @@ def score(texts: DataFrame, words: DataFrame, vocabulary, model: Model) -> DataF
                     names=["doc_id", "n_tokens", "n_known", "base", "score"])
 
     wanted = texts.select("row", F.explode(F.array_distinct("rest")).alias("part"))
-    seen = wanted.join(words, "part").groupBy("row").agg(F.collect_list(F.struct(
-        "part", "n", *[F.col(f"state{i}").cast("float") for i in range(k)])).alias("seen"))
+    states = F.array(*[F.col(f"state{i}").cast("float") for i in range(k)]).alias("states")
+    seen = (wanted.join(words.select("part", "n", states), "part").repartition("row")  # shuffled before lists add to them
+            .groupBy("row").agg(F.collect_list(F.struct("part", "n", "states")).alias("seen")))
     rows = texts.join(seen, "row", "left").select(
         "doc_id", "n_tokens", "settled_known", "settled_base", "symbols", "rest", "seen")
     each = float(np.log10(v.train_tokens + PRIOR * (v.distinct + 1)))
