@@ -58,6 +58,42 @@ def test_a_language_with_few_documents_has_its_own_band(spark, n):
     assert {5000 + i for i in range(n)} <= got
 
 
+def test_endings_that_only_five_symbols_tell_apart(spark):
+    """Made-up words: the last letter follows from the first, so junk has only wrong pairs of well-known parts."""
+    def text(seed, words):
+        rng = random.Random(seed)
+        return " ".join(rng.choice(words) + rng.choice("pqrstuvw") * rng.randint(1, 3) for _ in range(200))
+
+    good = [(i, text(i, ["kabcx", "mabcz"]), "en", "x", 0) for i in range(300)]
+    junk = [(5000 + i, text(900 + i, ["kabcz", "mabcx"]), "en", "x", 0) for i in range(5)]
+    got = {r.doc_id for r in quality_rules.drop_rejected(corpus.frame(spark, good + junk)).collect()}
+    assert not any(i >= 5000 for i in got)
+    assert len(got) >= 290
+
+
+def test_long_runs_are_scored_as_one_whole_model(spark):
+    """Over several blocks, each context's next symbols have probabilities that sum to one."""
+    docs = corpus.frame(spark).repartition(5)
+    blocks = kneser_ney.runs_of_blocks(docs, quality_rules.SYMBOL).cache()
+    assert blocks.select("block").distinct().count() > 1
+    counts = kneser_ney.count_runs(blocks).cache()
+    plain = Counter()
+    for text in (r.text for r in docs.collect() if r.text):
+        data = np.frombuffer(text.encode(), np.uint8)
+        keys = kneser_ney.runs(data, np.array([0, len(data)]))
+        plain.update(int(k) for i, k in enumerate(keys) if not quality_rules.SYMBOL[data[max(0, i - 5):i + 1]].any())
+    assert {r.run: r.n for r in counts.collect()} == plain
+
+    model = kneser_ney.learn(counts)
+    contexts = [next(iter(plain)) >> 6, max(plain, key=plain.get) >> 6, 12345]
+    asked = [(c, int(b), kneser_ney._pack_runs(np.array([c << 6 | k for k in range(64)], np.uint64)))
+             for c in contexts for b in [(c >> 12 & 4095) % kneser_ney.BUCKETS]]
+    scored = kneser_ney.score_runs(spark.createDataFrame(asked, "block long, bucket int, runs binary"), model).collect()
+    assert len(scored) == len(contexts)
+    for row in scored:
+        assert (10.0 ** kneser_ney._unpack(row.log_p, np.float32)).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_empty_table_and_clashing_columns(spark):
     empty = corpus.frame(spark, [])
     assert quality_rules.drop_rejected(empty).collect() == []
