@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from cohortline.llm.texts import Counts, aside, find_words, mix, per_text, shingles, steps
 from cohortline.llm.vocabulary import MAX_DISTINCT, most_frequent
 from cohortline.operators.components import connected_components
+from cohortline.session import bound_batches
 from cohortline.sources.scratch import Scratch
 from cohortline.sources.tables import read_table
 
@@ -390,6 +391,7 @@ def _verify(pairs: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
 def group(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links connect the document with."""
     spark = docs.sparkSession
+    bound_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     result = Scratch(spark)
     with Scratch(spark) as scratch:

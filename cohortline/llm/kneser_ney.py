@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortline.llm.texts import steps
+from cohortline.session import bound_batches
 
 BITS = 6
 ORDER = 6
@@ -30,6 +31,10 @@ SHORT = 4
 BUCKETS = 251
 #: Bytes of text in a block, unless a single text is longer.
 BLOCK_BYTES = 32_000_000
+#: Bytes of text that one step works on; compressed, they are sent as one value.
+STEP_BYTES = 1_000_000
+#: So many runs found in a block are merged before more are added.
+MERGE_RUNS = 2_000_000
 
 CHANGED = "the documents changed while they were read"
 
@@ -106,7 +111,7 @@ def _in_blocks(batches: Iterator[pa.RecordBatch], place: int) -> Iterator[tuple[
     """Rows with their block, and their texts' bytes and offsets. Where a block ends doesn't depend on the batches."""
     block, left = TaskContext.get().partitionId() << 32, BLOCK_BYTES
     for batch in batches:
-        for i, j, data, offsets in steps(batch.column(place)):
+        for i, j, data, offsets in steps(batch.column(place), STEP_BYTES):
             a = 0
             while a < j - i:
                 b = min(a + 1 + int(np.searchsorted(offsets[a + 1:], offsets[a] + left)), j - i)
@@ -144,9 +149,12 @@ def runs_of_blocks(docs: DataFrame, odd: np.ndarray) -> DataFrame:
             key = found.field(0).to_numpy()
             keys.append(key & _tail(ORDER))
             n.append(np.where(key >> np.uint64(63), 0, found.field(1).to_numpy()))
+            if sum(map(len, keys[1:])) > MERGE_RUNS:
+                keys, n = ([x] for x in _add_up(np.concatenate(keys), np.concatenate(n)))
         if keys:
             yield rows(current, keys, n)
 
+    bound_batches(docs.sparkSession)
     return docs.select("text").mapInArrow(find, "block long, bucket int, runs binary, n binary")
 
 
@@ -308,8 +316,8 @@ def with_scores(docs: DataFrame, blocks: DataFrame, model: Model, added: str, co
         known, log_p = known[order], log_p[order]
         if not len(texts):
             raise RuntimeError(CHANGED)
-        for rows in texts["rows"].to_pylist():
-            for part in pa.ipc.open_stream(rows):
+        for rows in texts["rows"]:
+            for part in pa.ipc.open_stream(rows.as_buffer()):
                 for i, j, data, offsets in steps(part.column(place)):
                     each = pa.array(runs(data, offsets)).dictionary_encode()
                     wanted = each.dictionary.to_numpy()
@@ -320,6 +328,7 @@ def with_scores(docs: DataFrame, blocks: DataFrame, model: Model, added: str, co
                     out.append(pa.table([*part.slice(i, j - i).columns, *map(pa.array, arrays)], names=schema.names))
         return pa.concat_tables(out)
 
+    bound_batches(docs.sparkSession)
     texts = kept.mapInArrow(send, "block long, rows binary")
     n = max(blocks.select("block").distinct().count(), 1)  # so that a task's share doesn't grow with the corpus
     answers, texts = (x.repartition(n, "block").groupBy("block") for x in (score_runs(blocks, model), texts))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortline.llm.tokens import default_tokenizer, encoder, read_tokenizer
+from cohortline.session import bound_batches
 from cohortline.sources.scratch import Scratch
 from cohortline.sources.tables import read_table
 
@@ -138,6 +139,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with
                 yield pa.RecordBatch.from_arrays(columns, names=names)
         encoder(shared.value).forget()  # the worker may go on with another job
 
+    bound_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)
 

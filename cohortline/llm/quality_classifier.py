@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.llm.texts import aside, steps, with_columns
+from cohortline.session import bound_batches
 from cohortline.sources.tables import read_table
 
 CHUNK = 512
@@ -154,6 +155,7 @@ def _samples(docs: DataFrame, chunks_per_text: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary()), batch.column(1).slice(i, j - i)],
                                                  names=["chunks", "label"])
 
+    bound_batches(docs.sparkSession)
     return docs.mapInArrow(choose, "chunks binary, label double")
 
 

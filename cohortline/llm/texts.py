@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortline.session import bound_batches
+
 #: Bytes of text that one step works on, unless a single text is longer.
 STEP_BYTES = 2_000_000
 
@@ -114,7 +116,8 @@ def find_words(data: np.ndarray, offsets: np.ndarray, blanks: np.ndarray = BLANK
 def steps(texts: pa.Array, limit: int = STEP_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, end row, bytes, offsets)`` for runs of rows of about ``limit`` bytes.
 
-    NULL texts are empty.
+    NULL texts are empty. After the last run, memory that Arrow holds but no longer uses is given back, as Spark keeps
+    its Python workers from task to task.
     """
     texts = texts.fill_null("") if texts.null_count else texts
     if not len(texts):
@@ -130,6 +133,7 @@ def steps(texts: pa.Array, limit: int = STEP_BYTES) -> Iterator[tuple[int, int,
         j = min(j, len(texts))
         yield i, j, data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
         i = j
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -210,6 +214,7 @@ def with_columns(docs: DataFrame, column: str, added: str, compute) -> DataFrame
                 part = batch.slice(i, j - i)
                 yield pa.RecordBatch.from_arrays([*part.columns, *arrays], names=[f.name for f in schema])
 
+    bound_batches(docs.sparkSession)
     return kept.mapInArrow(apply, schema)
 
 

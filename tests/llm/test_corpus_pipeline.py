@@ -1,4 +1,10 @@
+import pyarrow as pa
+import pytest
+
 import corpus_pipeline
+from cohortline.llm import jaccard_join, kneser_ney, packing, quality_classifier, quality_rules
+from cohortline.llm.tokens import default_tokenizer
+from cohortline.session import BATCH_BYTES, bound_batches
 from tests.llm import corpus
 from tests.llm.test_quality_classifier import labelled
 
@@ -34,3 +40,32 @@ def test_whole_run_on_odd_rows(spark, tmp_path):
 
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write(spark, tmp_path, [], [])).collect() == []
+
+
+def batch_bytes(docs):
+    """The sizes of the batches in which Python gets the texts."""
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["n"])
+
+    return [r.n for r in docs.select("text").mapInArrow(sizes, "n long").collect()]
+
+
+@pytest.mark.parametrize("stage", [
+    lambda docs: kneser_ney.runs_of_blocks(docs, quality_rules.SYMBOL),
+    lambda docs: quality_classifier.score(docs, quality_classifier.Network(quality_classifier.Settings())),
+    jaccard_join.drop_near_duplicates,
+    lambda docs: packing.token_pieces(docs, default_tokenizer()),
+], ids=["rules", "classifier", "join", "packing"])
+def test_long_texts_reach_python_in_bounded_batches(spark, stage):
+    session = spark.newSession()
+    stage(session.createDataFrame([(1, "a few words")], "doc_id long, text string"))
+    long = session.range(0, 30, 1, 1).selectExpr("id AS doc_id", "repeat('12345678 ', 100000) AS text")
+    assert max(batch_bytes(long)) < BATCH_BYTES + 1_000_000
+
+
+def test_a_limit_of_the_session_stays(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "1000000")
+    bound_batches(session)
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "1000000"

@@ -110,3 +110,14 @@ def test_model_probabilities_sum_to_one():
     for context in (0, 1, int(keys[50]) >> 6, 77777):
         every = (np.uint32(context) << np.uint32(6)) | np.arange(64, dtype=np.uint32)
         assert (10 ** kneser_ney.log_probability(levels, every)).sum() == pytest.approx(1)
+
+
+def test_runs_of_a_block_add_up_when_merged_early(spark):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOP", k=500_000)) for _ in range(8)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    counts = kneser_ney.count_runs(kneser_ney.runs_of_blocks(docs, quality_rules.SYMBOL)).toPandas().sort_values("run")
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    run, n = np.unique(kneser_ney.runs(data, np.arange(9) * 500_000), return_counts=True)
+    assert len(run) > kneser_ney.MERGE_RUNS
+    assert (counts["run"].to_numpy() == run.astype(np.int64)).all() and (counts["n"].to_numpy() == n).all()
